@@ -12,9 +12,13 @@ WORD_PATTERN = "[^A-Za-z0-9]+"
 
 
 def tokenize(df: DataFrame, col: str, pattern: str = WORD_PATTERN, lower: bool = True, out: str = "word") -> DataFrame:
-    """One row per token of ``col``; the separator ``pattern`` is a regex and empty tokens are dropped."""
-    text = F.lower(F.col(col)) if lower else F.col(col)
-    return df.select(F.explode(F.split(text, pattern)).alias(out)).where(F.col(out) != "")
+    """One row per token of ``col``; the separator ``pattern`` is a regex and empty tokens are dropped.
+
+    Text is split before lower-casing, so a character that lower-cases into
+    a token character (such as the Kelvin sign) still separates tokens.
+    """
+    tokens = df.select(F.explode(F.split(F.col(col), pattern)).alias(out)).where(F.col(out) != "")
+    return tokens.select(F.lower(out).alias(out)) if lower else tokens
 
 
 def word_count(df: DataFrame, col: str, pattern: str = WORD_PATTERN, lower: bool = True) -> DataFrame:
