@@ -65,12 +65,15 @@ def explode_items(decoded: DataFrame, business: str | None = None) -> DataFrame:
     """One row per item of each good envelope, with ``item_index`` and the envelope fields.
 
     ``business`` keeps only envelopes whose businessName equals it exactly.
+    Bad messages are dropped by exploding ``when(good, items)`` (NULL for
+    them) rather than by a filter: a filter on ``good`` would be pushed below
+    the projection and decode every item list a second time.
     """
-    d = decoded.where("good")
+    d = decoded
     if business is not None:
         d = d.where(F.col("env.businessName") == business)
     return d.select(
-        "*", F.posexplode("items").alias("item_index", "item")
+        "*", F.posexplode(F.when(F.col("good"), F.col("items"))).alias("item_index", "item")
     ).drop("items")
 
 

@@ -19,7 +19,7 @@ from tidemark.session import configure, read_table
 from tidemark.sources.files import with_file_position
 
 CHUNK_MS = 3_600_000
-ARRIVAL_BLOCK_ROWS = 1_000_000
+ARRIVAL_BLOCK_ROWS = 262_144
 # Degrees between consecutive readings that raise a jump alert in the registered job.
 JUMP_THRESHOLD = 1.7
 READING_ORDER = ["ts", "temperature"]
