@@ -567,3 +567,21 @@ def stock_detail_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock item rows from the topic and from the index export, duplicates kept."""
     configure(spark)
     return topic_and_dump_rows(load_messages(spark, base_dir), read_table(spark, base_dir, "stock_dump"))
+
+
+def evolving_appends(spark: SparkSession, messages: DataFrame, path: str, shards: int = 4) -> DataFrame:
+    """Append inventory detail rows, then movement detail rows, to one table that gains columns.
+
+    The first append creates the table with the stock columns; the second adds
+    the order-line text and number columns, which read back as NULL for the
+    earlier rows. Each append is spread over ``shards`` files.
+    """
+    from tidemark.sinks.tables import append_evolving
+
+    append_evolving(spark, stock_detail(messages), path, shards)
+    return append_evolving(spark, movement_detail(messages), path, shards)
+
+
+def evolving_stock_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A detail table built by two appends whose second batch adds new columns."""
+    return evolving_appends(spark, load_messages(spark, base_dir), fresh_dir(spark, "evolving-detail"))

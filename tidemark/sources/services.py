@@ -1,0 +1,41 @@
+"""Enrichment from a remote lookup service, called from executors with bounded concurrency."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Client = Callable[[str, str], "str | None"]
+
+
+def enrich_from_service(df: DataFrame, lon: str, lat: str, make_client: Callable[[], Client], out: str = "province",
+                        concurrency: int = 10, timeout_s: float = 3.0) -> DataFrame:
+    """Add ``out`` = client(lon, lat) for each distinct coordinate pair; NULL on failure or timeout.
+
+    Distinct pairs are looked up once (an aggregate), each task creates one
+    client and keeps at most ``concurrency`` requests in flight, and the
+    answers are joined back to the rows.
+    """
+    pairs = df.select(F.col(lon).cast("string").alias("_lon"), F.col(lat).cast("string").alias("_lat")).distinct()
+
+    def lookup(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = make_client()
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for pdf in batches:
+                futures = [pool.submit(client, a, b) for a, b in zip(pdf["_lon"], pdf["_lat"])]
+                wait(futures, timeout=timeout_s * max(1, len(futures) / concurrency))
+                answers = []
+                for f in futures:
+                    try:
+                        answers.append(f.result(timeout=0) if f.done() else None)
+                    except Exception:
+                        answers.append(None)
+                yield pd.DataFrame({"_lon": pdf["_lon"], "_lat": pdf["_lat"], out: pd.Series(answers, dtype=object)})
+
+    answers = pairs.mapInPandas(lookup, schema=f"_lon string, _lat string, {out} string")
+    keyed = df.withColumns({"_lon": F.col(lon).cast("string"), "_lat": F.col(lat).cast("string")})
+    return keyed.join(answers, ["_lon", "_lat"], "left").drop("_lon", "_lat")

@@ -1,0 +1,90 @@
+"""Streaming source over files that keep growing: each new complete line is emitted once.
+
+The offset is the byte position reached in every file of a folder (files are
+numbered by sorted name). A micro-batch plans one partition per file that
+grew, holding only its new byte range, and executors read those ranges from
+shared storage; the driver only lists the folder and finds the last complete
+line of each file. Because offsets are stored in the stream checkpoint, a
+restarted query continues where it stopped and reads nothing twice.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+SCHEMA = "file_index int, line string"
+
+
+class _Range(InputPartition):
+    def __init__(self, index: int, path: str, start: int, end: int):
+        self.index, self.path, self.start, self.end = index, path, start, end
+
+
+def _complete_size(path: str, block: int = 1 << 16) -> int:
+    """Size of ``path`` up to and including its last newline."""
+    size = os.path.getsize(path)
+    with open(path, "rb") as f:
+        pos = size
+        while pos > 0:
+            step = min(block, pos)
+            f.seek(pos - step)
+            chunk = f.read(step)
+            cut = chunk.rfind(b"\n")
+            if cut >= 0:
+                return pos - step + cut + 1
+            pos -= step
+    return 0
+
+
+class GrowingFilesReader(DataSourceStreamReader):
+    def __init__(self, path: str):
+        self.path = path
+
+    def _files(self) -> list[str]:
+        return sorted(f for f in os.listdir(self.path) if not f.startswith((".", "_")))
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        return {name: _complete_size(os.path.join(self.path, name)) for name in self._files()}
+
+    def partitions(self, start: dict, end: dict) -> list[_Range]:
+        names = sorted(end)
+        return [
+            _Range(i, os.path.join(self.path, n), int(start.get(n, 0)), int(end[n]))
+            for i, n in enumerate(names) if int(end[n]) > int(start.get(n, 0))
+        ]
+
+    def read(self, partition: _Range):
+        with open(partition.path, "rb") as f:
+            f.seek(partition.start)
+            data = f.read(partition.end - partition.start)
+        for raw in data.split(b"\n")[:-1]:
+            yield (partition.index, raw.decode("utf-8", "replace"))
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class GrowingFiles(DataSource):
+    """``spark.readStream.format("growing_files").option("path", folder)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "growing_files"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema) -> GrowingFilesReader:
+        return GrowingFilesReader(self.options["path"])
+
+
+def tail_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream of ``(file_index, line)`` for every new complete line of the files in ``folder``."""
+    spark.dataSource.register(GrowingFiles)
+    return spark.readStream.format("growing_files").option("path", folder).load()
