@@ -32,15 +32,20 @@ def parse_duration_ms(value: str | int) -> int:
     return int(float(number) * _UNITS_MS[unit.strip().lower()])
 
 
+def window_index_range(ts_ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0) -> tuple[Column, Column]:
+    """First and last k such that window [offset + k*slide, + size) holds ``ts_ms``."""
+    shifted = ts_ms - F.lit(offset_ms)
+    hi = F.floor(shifted / F.lit(slide_ms)).cast("long")
+    lo = F.floor((shifted - F.lit(size_ms)) / F.lit(slide_ms)).cast("long") + F.lit(1)
+    return lo, hi
+
+
 def window_starts(ts_ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0) -> Column:
     """Array of the starts (ms) of every window [start, start + size) holding ``ts_ms``.
 
-    Starts lie on ``offset + k * slide``. Written with integer arithmetic so the
-    expression stays inside generated code.
+    Starts lie on ``offset + k * slide``.
     """
-    shifted = ts_ms - F.lit(offset_ms)
-    hi = F.floor(shifted / F.lit(slide_ms)).cast("long")
-    lo = F.floor((shifted - F.lit(size_ms)) / F.lit(slide_ms)).cast("long") + F.lit(1)
+    lo, hi = window_index_range(ts_ms, size_ms, slide_ms, offset_ms)
     return F.transform(F.sequence(lo, hi), lambda k: k * F.lit(slide_ms) + F.lit(offset_ms))
 
 
@@ -72,10 +77,10 @@ def pane_aggregate(
         .groupBy("_pane", *keys)
         .agg(*[c.alias(n) for n, c in partial.items()])
     )
-    windows = panes.select(
-        F.explode(window_starts(F.col("_pane"), size_ms, slide_ms, offset_ms)).alias("window_start_ms"),
-        *keys,
-        *partial.keys(),
+    lo, hi = window_index_range(F.col("_pane"), size_ms, slide_ms, offset_ms)
+    # Explode plain integers and compute starts in a projection: keeps the copy step in generated code.
+    windows = panes.select(F.explode(F.sequence(lo, hi)).alias("_k"), *keys, *partial.keys()).select(
+        (F.col("_k") * F.lit(slide_ms) + F.lit(offset_ms)).alias("window_start_ms"), *keys, *partial.keys()
     )
     return (
         windows.groupBy("window_start_ms", *keys)
