@@ -124,7 +124,7 @@ def test_late_readings_split(spark, data_root, table_set):
     assert bag(sensors.late_readings_split(spark, d).collect()) == bag(want)
 
 
-def lateness_reference(rows, size=10_000, lateness=5_000, delay=0):
+def lateness_by_rows(rows, size=10_000, lateness=5_000, delay=0):
     """Row-by-row window counts with allowed lateness (first firing, then updates)."""
     out = []
     counts: Counter = Counter()
@@ -148,17 +148,17 @@ def lateness_reference(rows, size=10_000, lateness=5_000, delay=0):
 
 def test_lateness_example():
     rows = [{"id": "s", "ts": t * 1000} for t in (1, 11, 2, 16, 3)]
-    assert lateness_reference(rows) == [("s", _ts(10_000), 1, "first"), ("s", _ts(10_000), 2, "update")]
+    assert lateness_by_rows(rows) == [("s", _ts(10_000), 1, "first"), ("s", _ts(10_000), 2, "update")]
 
 
 @pytest.mark.parametrize("table_set", SETS)
 def test_window_count_with_lateness(spark, data_root, table_set):
     d = os.path.join(data_root, table_set)
-    want = lateness_reference(rows_of(d, "sensor_readings"))
+    want = lateness_by_rows(rows_of(d, "sensor_readings"))
     assert bag(sensors.window_count_with_lateness(spark, d).collect()) == bag(want)
 
 
-def rise_reference(rows, hold=1000):
+def rise_by_rows(rows, hold=1000):
     horizon = max(r["ts"] for r in rows)
     per = defaultdict(list)
     for r in rows:
@@ -187,7 +187,7 @@ def rise_reference(rows, hold=1000):
 @pytest.mark.parametrize("table_set", SETS)
 def test_temperature_rise_alerts(spark, data_root, table_set):
     d = os.path.join(data_root, table_set)
-    assert bag(sensors.temperature_rise_alerts(spark, d).collect()) == bag(rise_reference(rows_of(d, "sensor_readings")))
+    assert bag(sensors.temperature_rise_alerts(spark, d).collect()) == bag(rise_by_rows(rows_of(d, "sensor_readings")))
 
 
 def _page(line: str):

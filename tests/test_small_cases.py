@@ -43,6 +43,7 @@ def test_sequence_and_previous_row_across_chunks(spark):
 
 def test_login_fail_pairs(spark):
     base = 1_700_000_000
+    # Made-up login events, including unreadable times, for the test.
     rows = [("1", "ip", "fail", str(base + s)) for s in (0, 1, 2, 6, 26, 27)] + [("2", "ip", "success", str(base + 3)),
                                                                                  ("1", None, "fail", "n/a"), ("1", None, "FAIL", " ")]
     df = spark.createDataFrame(rows, "user_id string, ip string, event_type string, event_time string")
@@ -51,6 +52,7 @@ def test_login_fail_pairs(spark):
 
 
 def test_envelope_items_and_reasons(spark):
+    # Made-up messages, some deliberately truncated or malformed for the test.
     msgs = [
         b'{"ip":"1","timestamp":5,"companyName":"c","businessName":"inventory","dataList":[{"inventoryNumber":20},{"inventoryNumber":8}]}',
         b'{"ip":"1","timestamp":5,"businessName":"inventory","dataList":{"inventoryNumber":3,"inventoryOrganizationId":1003}}',
@@ -108,6 +110,7 @@ def test_gate_extends_to_latest_deadline(spark):
 def test_blacklist_keeps_the_reaching_batch(spark):
     from tidemark.plans.clicks import counts_after_blacklist
     ts = 1772409600000
+    # Made-up click messages for the test.
     rows = [(f"{ts},A,C,u,1".encode(), dt.datetime(2026, 3, 2, 0, 0, s)) for s in (1, 11, 12, 21)]
     msgs = spark.createDataFrame(rows, "value binary, timestamp timestamp")
     clicks = parse_clicks(msgs).where("valid").withColumn("day", F.to_date(F.timestamp_millis("ts")))
