@@ -71,14 +71,14 @@ def name_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", blo
     cut = keep(cut_into_blocks(docs, key, text, block), "blocks")
     rows = cut.where("row is not null").withColumn("blocks", F.size("places")).drop("place", "block")
     # The smallest place of a block serves as its name.
-    names = (cut.where("place is not null").groupBy("block").agg(F.min("place").alias("name"), F.collect_list("place").alias("place"))
-             .select("name", F.explode("place").alias("place")))
+    names = keep(cut.where("place is not null").groupBy("block")
+                 .agg(F.min("place").alias("name"), F.collect_list("place").alias("place"))
+                 .select("name", F.explode("place").alias("place")), "names")
     short = (rows.where("blocks = 1").withColumn("place", F.col("places")[0])
              .join(names, "place").select(key, "mark", "row", "text_sha256", "blocks", "name"))
     longest = rows.agg(F.max("blocks")).first()[0] or 1
     if longest == 1:
         return short
-    names = keep(names, "names")
     level = keep(rows.where("blocks > 1").select("row", F.posexplode("places").alias("at", "place")).join(names, "place")
                  .select("row", "at", "name"), "names")
     while longest > 1:
