@@ -130,12 +130,12 @@ def main_text(page: str, low: set[str]) -> str:
 
 
 def styles(page: str) -> dict[str, tuple[int, int]]:
-    """Hash of the content and of the make-up of each style that the tree is to judge."""
+    """Hash of the content and of the make-up of each style outside branches that name themselves."""
     elements, ends, _ = parse(page)
     gone = removed(elements, ends, set())
     out: dict[str, tuple[int, int]] = {}
     for i, element in enumerate(elements):
-        if element.judged and not gone[i]:
+        if element.tag not in INLINE and not gone[i] and i:
             content, form = out.get(element.path, (0, 0))
             inner = page[element.start:ends[i]]
             out[element.path] = (crc32(inner.encode(), content), crc32("".join(re.findall(r"<\w+", inner)).encode(), form))
