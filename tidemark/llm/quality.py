@@ -163,7 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     place = F.crc32(F.concat_ws(":", F.lit("sample"), F.col(key).cast("string")).cast("binary")) / (1 << 32)
     share = F.when(F.col("good") == 1, F.lit(2 * per_class / counts[1])).otherwise(F.lit(2 * per_class / counts[0]))
     rows = (docs.where(F.length(text).between(1, longest)).select(key, F.col(text).alias("content"))
-            .join(marked.where(place < share), key).select("content", "good").distinct().collect())
+            # The sample has about 4 * per_class rows, however many labels there are.
+            .join(F.broadcast(marked.where(place < share)), key).select("content", "good").distinct().collect())
     rows = sorted(rows, key=lambda row: (crc32(row["content"].encode()), row["content"], row["good"]))
     sample = [row for good in (0, 1) for row in [r for r in rows if r["good"] == good][:per_class]]
     if {row["good"] for row in sample} != {0, 1}:
