@@ -30,11 +30,13 @@ def choose_one(rows: DataFrame, group: list[str], key: str) -> DataFrame:
 def drop_others(docs: DataFrame, found: DataFrame, key: str, text: str) -> DataFrame:
     """``docs`` without the rows that ``found`` (``key``, ``mark``, ``kept``) does not keep, all columns as they were."""
     rows = keep(found.select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), "kept"), "found")
-    same = F.col(key).eqNullSafe(F.col("_key")) & (text_mark(text) == F.col("_mark"))
-    out = docs.join(rows.where("not kept").drop("kept"), same, "left_anti")
+    own = docs[key], F.xxhash64(F.coalesce(docs[text], F.lit("")))
+    same = lambda other: own[0].eqNullSafe(other["_key"]) & (own[1] == other["_mark"])
+    dropped = rows.where("not kept").select("_key", "_mark")
+    out = docs.join(dropped, same(dropped), "left_anti")
     # Where rows repeat key and text, the join took the one that stays along with the others: put one back.
     repeated = keep(rows.groupBy("_key", "_mark").agg(F.max("kept").alias("kept"), F.min("kept").alias("all"))
                     .where("kept and not all").drop("kept", "all"), "repeated")
     if repeated.isEmpty():
         return out
-    return out.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([key]))
+    return out.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([key]))

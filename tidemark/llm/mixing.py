@@ -125,9 +125,10 @@ def repeat_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     """``docs`` with each row as often as the mix takes it, all columns as they were."""
     copies = keep(mix(docs, key, text, source).where("copies > 0")
                   .select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col(source).alias("_source"), "copies"), "copies")
-    return (docs.join(copies, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_mark"))
-                      & F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*(docs[c] for c in docs.columns)))
+    same = (docs[key].eqNullSafe(copies["_key"]) & (F.xxhash64(docs[text]) == copies["_mark"])
+            & docs[source].eqNullSafe(copies["_source"]))
+    return docs.join(copies, same).select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
+                                          F.explode(F.array_repeat(F.lit(0), copies["copies"]))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
