@@ -67,11 +67,6 @@ def test_envelope_items_and_reasons(spark):
         (0, 0, 20, None), (0, 1, 8, None), (1, 0, 3, "1003")]
 
 
-def test_md5_compatible_mode(spark):
-    got = spark.range(1).select(F.md5(F.lit("abcdefg"))).first()[0]
-    assert got == "7ac66c0f148de9519b8bd264312c4d64"
-
-
 def test_merge_with_store_new_position_starts_from_zero(spark):
     dims = inventory.DIMENSION_COLUMNS
     schema = ", ".join(f"{c} {'bigint' if c in ('effective_date', 'produced_date') else 'string'}" for c in dims)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.text import strip
 from tidemark.schemas import (
     MOVEMENT_DECIMAL_FIELDS,
     POSITION_DIMENSIONS,
@@ -31,6 +32,17 @@ def message_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+def one_json(text: Column) -> Column:
+    """``text`` as VARIANT; NULL unless it is valid UTF-8 and exactly one JSON value.
+
+    The parser stops after the first value, so the text is read as the only
+    element of a list: anything that follows would make a second one or no list.
+    """
+    listed = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]"))))
+    values = F.try_variant_get(listed, "$", "array<variant>")
+    return F.when(F.size(values) == 1, values[0])
+
+
 def decode_envelopes(messages: DataFrame, fields: list[str] | None = None, value: str = "value") -> DataFrame:
     """Add ``env`` (envelope struct), ``items`` (array of item structs), ``ok``, ``good`` and ``reason``.
 
@@ -41,12 +53,11 @@ def decode_envelopes(messages: DataFrame, fields: list[str] | None = None, value
     """
     item_ddl = _ddl(item_schema(fields))
     text = message_text(value)
-    v = F.try_parse_json(text)
     env = F.expr(f"try_variant_get(_v, '$', '{ENVELOPE_STRUCT}')")
     listed = F.expr(f"transform(try_variant_get(_v, '$.dataList', 'array<variant>'), e -> try_variant_get(e, '$', '{item_ddl}'))")
     lone = F.expr(f"try_variant_get(_v, '$.dataList', '{item_ddl}')")
     raw_count = F.expr("size(try_variant_get(_v, '$.dataList', 'array<variant>'))")
-    d = messages.withColumn("_v", v).withColumns({
+    d = messages.withColumn("_v", one_json(text)).withColumns({
         "env": env,
         "items": F.when(listed.isNotNull(), listed).when(lone.isNotNull(), F.array(lone)),
         "raw_item_count": F.when(listed.isNotNull(), raw_count).when(lone.isNotNull(), F.lit(1)),
@@ -54,7 +65,7 @@ def decode_envelopes(messages: DataFrame, fields: list[str] | None = None, value
     ok = F.col("env").isNotNull()
     good = ok & F.col("items").isNotNull() & F.forall("items", lambda x: x.isNotNull())
     reason = (
-        F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty"))
+        F.when(text.isNull() | (strip(text) == ""), F.lit("empty"))
         .when(~ok, F.lit("malformed"))
         .when(~good, F.lit("no_items"))
     )
@@ -95,7 +106,7 @@ def conform(df: DataFrame, trim_batch: bool = True, zero_customer: bool = False,
     """Detail-table conventions: trimmed batch_no with NULL as ''; optional 0 for customer_id and decimals."""
     out = {}
     if trim_batch and "batch_no" in df.columns:
-        out["batch_no"] = F.coalesce(F.trim(F.col("batch_no")), F.lit(""))
+        out["batch_no"] = F.coalesce(strip(F.col("batch_no")), F.lit(""))
     if zero_customer and "customer_id" in df.columns:
         out["customer_id"] = F.coalesce(F.col("customer_id"), F.lit(0).cast("long"))
     if zero_decimals:
@@ -130,7 +141,7 @@ def parse_hits(lines: DataFrame, source_fields: list[str] | None = None, extra_s
     schema = item_schema(source_fields)
     for name, typ in (extra_source or {}).items():
         schema = schema.add(name, typ)
-    d = lines.withColumn("_v", F.try_parse_json(F.col(line)))
+    d = lines.withColumn("_v", one_json(F.col(line)))
     hit = F.expr("try_variant_get(_v, '$', 'struct<_index:string,_type:string,_id:string,_score:double>')")
     source = F.expr(f"try_variant_get(_v, '$._source', '{_ddl(schema)}')")
     return d.withColumns({"hit": hit, "source": source}).withColumn(

@@ -75,13 +75,6 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def partition_by(df: DataFrame, key: str, n: int, how: str = "hash") -> DataFrame:
-    """Hash or range layout of ``df`` on ``key`` over ``n`` partitions."""
-    if how == "range":
-        return df.repartitionByRange(n, key)
-    return df.repartition(n, key)
-
-
 def observe_counts(df: DataFrame, name: str, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     """Attach named aggregate metrics that are gathered while ``df`` is consumed.
 

@@ -23,6 +23,8 @@ _UNITS_MS = {
     "d": 86_400_000, "day": 86_400_000, "days": 86_400_000,
 }
 
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
+
 
 def parse_duration_ms(value: str | int) -> int:
     """'10 seconds', '5 minutes', '1 hour', '2 days', '100 ms' or an int of ms -> ms."""
@@ -50,8 +52,8 @@ def window_starts(ts_ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0
 
 
 def ms_to_ts(col: Column) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(col)
+    """Epoch milliseconds to a timestamp; NULL if there is none so far off."""
+    return F.when(F.abs(col) <= MAX_TIMESTAMP_MS, F.timestamp_millis(col))
 
 
 def pane_aggregate(
@@ -79,6 +81,8 @@ def pane_aggregate(
     )
     lo, hi = window_index_range(F.col("_pane"), size_ms, slide_ms, offset_ms)
     # Explode plain integers and compute starts in a projection: keeps the copy step in generated code.
+    if slide_ms > size_ms:  # some panes lie between two windows
+        panes = panes.where(lo <= hi)
     windows = panes.select(F.explode(F.sequence(lo, hi)).alias("_k"), *keys, *partial.keys()).select(
         (F.col("_k") * F.lit(slide_ms) + F.lit(offset_ms)).alias("window_start_ms"), *keys, *partial.keys()
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import strip, whole_number
 from tidemark.operators.ordered import previous_row, running_total
 from tidemark.operators.windows import parse_duration_ms
 from tidemark.session import configure, fits_broadcast, read_table
@@ -24,9 +25,7 @@ LINE_BLOCK = 1_000_000
 
 def parse_logins(events: DataFrame) -> DataFrame:
     """Keep rows whose event_time is a base-10 integer (after trimming) and add ``time`` (epoch s)."""
-    t = F.trim(F.col("event_time"))
-    ok = t.rlike("^[+-]?[0-9]+$") & F.try_to_number(t, F.lit("S" + "9" * 19)).isNotNull()
-    return events.where(F.coalesce(ok, F.lit(False))).withColumn("time", t.cast("long"))
+    return events.withColumn("time", whole_number(strip(F.col("event_time")))).where("time is not null")
 
 
 def consecutive_failures(logins: DataFrame, within: str = "10 seconds", fail: str = "fail") -> DataFrame:
@@ -140,8 +139,8 @@ def distinct_so_far(visits: DataFrame) -> DataFrame:
     running sum of new flags per (user, day), computed as a chunked scan over
     blocks of line numbers.
     """
-    first = Window.partitionBy("user_id", "visit_date", "url")
-    flagged = visits.withColumn("_new", (F.col("line_no") == F.min("line_no").over(first)).cast("long"))
+    first = visits.groupBy("user_id", "visit_date", "url").agg(F.min("line_no").alias("line_no"))
+    flagged = visits.join(first.select("line_no", F.lit(1).cast("long").alias("_new")), "line_no", "left").fillna(0, ["_new"])
     counted = running_total(flagged, ["user_id", "visit_date"], ["line_no"], "_new",
                             F.floor(F.col("line_no") / LINE_BLOCK), out="distinct_so_far")
     return counted.select("line_no", "user_id", "visit_date", "url", "distinct_so_far")

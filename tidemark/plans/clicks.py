@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.clicks import parse_clicks, valid_clicks
+from tidemark.functions.clicks import CLICK_FIELDS, parse_clicks, valid_clicks
 from tidemark.operators.ordered import running_max_before, sequence_number
 from tidemark.operators.relational import observe_counts, top_n_per_group
-from tidemark.operators.windows import pane_aggregate, parse_duration_ms
+from tidemark.operators.windows import ms_to_ts, pane_aggregate, parse_duration_ms
 from tidemark.session import configure, fresh_dir, read_table
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -71,7 +71,7 @@ SELECT DISTINCT day, uid AS user_id FROM (
 def blacklist_set_members(blacklisted: DataFrame) -> DataFrame:
     """Key-value set rows ``(key, member)`` for the per-day blacklist sets 'day:blcklist:<yyyy-MM-dd>'."""
     return blacklisted.select(
-        F.concat(F.lit("day:blcklist:"), F.date_format("day", "yyyy-MM-dd")).alias("key"),
+        F.concat(F.lit("day:blcklist:"), F.col("day").cast("string")).alias("key"),
         F.col("user_id").alias("member"),
     ).distinct()
 
@@ -96,7 +96,7 @@ def counts_after_blacklist(clicks: DataFrame, threshold: int = 100, batch: str =
     )
     counts = kept.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     return counts.withColumn(
-        "field", F.concat_ws(":", F.date_format("day", "yyyy-MM-dd"), "area", "city", "ad_id")
+        "field", F.concat_ws(":", F.col("day").cast("string"), "area", "city", "ad_id")
     )
 
 
@@ -191,7 +191,7 @@ def trailing_counts(clicks: DataFrame, size: str = "15 seconds", slide: str = "1
     )
     totals = per_ad.groupBy("window_end_ms").agg(F.sum("clicks").alias("window_total"))
     return per_ad.join(totals, "window_end_ms").select(
-        F.timestamp_millis("window_end_ms").alias("window_end"), "ad_id", "clicks", "window_total"
+        ms_to_ts(F.col("window_end_ms")).alias("window_end"), "ad_id", "clicks", "window_total"
     )
 
 
@@ -307,11 +307,12 @@ def click_rows(clicks: DataFrame) -> DataFrame:
 
 def archive_clicks(clicks: DataFrame, path: str) -> None:
     """Write clicks as Parquet partitioned by dt=yyyy-MM-dd/hour=HH (UTC), replacing earlier output."""
-    stamped = click_rows(clicks).withColumns({
-        "dt": F.date_format(F.timestamp_millis("ts"), "yyyy-MM-dd"),
-        "hour": F.date_format(F.timestamp_millis("ts"), "HH"),
+    stamped = clicks.select("day", *CLICK_FIELDS).withColumns({
+        "dt": F.col("day").cast("string"),
+        "hour": F.lpad(F.pmod(F.floor(F.col("ts") / 3_600_000), F.lit(24)).cast("string"), 2, "0"),
     })
-    stamped.write.mode("overwrite").partitionBy("dt", "hour").parquet(path)
+    # An hour's clicks come together first, so files follow the data; large hours are split.
+    stamped.drop("day").hint("rebalance", "dt", "hour").write.mode("overwrite").partitionBy("dt", "hour").parquet(path)
 
 
 def click_archive_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:

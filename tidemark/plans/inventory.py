@@ -30,7 +30,7 @@ from tidemark.sources.files import with_file_position
 
 DIMENSION_COLUMNS = [snake(d) for d in POSITION_DIMENSIONS]
 # Load time stamped on backfilled rows by the registered jobs.
-BACKFILL_LOAD_TS = dt.datetime(2026, 3, 9, 0, 0, 0)
+BACKFILL_LOAD_TS = dt.datetime(2026, 3, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def load_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -426,7 +426,7 @@ def resume_after(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-RESUME_STOP_TS = dt.datetime(2026, 3, 5, 12, 0, 0)
+RESUME_STOP_TS = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def resume_from_offsets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,15 +56,9 @@ CUSTOMER_ORDERS_RIGHT_SQL = _CO_SQL.format(how="RIGHT")
 CUSTOMER_ORDERS_FULL_SQL = _CO_SQL.format(how="FULL")
 
 
-def cartesian(left: DataFrame, right: DataFrame, limit: int = CROSS_ROW_LIMIT) -> DataFrame:
-    """Every pair of rows of two dimension tables.
-
-    Both sides are checked to be within ``limit`` rows; the right side is
-    broadcast, so the product is built where the left rows already are.
-    """
-    if not (fits_broadcast(left, limit) and fits_broadcast(right, limit)):
-        raise ValueError("cartesian products are only built between bounded dimension tables")
-    return left.crossJoin(F.broadcast(right))
+def cartesian(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of rows. The right side is broadcast if it is small, else Spark pairs up partitions."""
+    return left.crossJoin(F.broadcast(right) if fits_broadcast(right, CROSS_ROW_LIMIT) else right)
 
 
 def nation_region_cross(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,14 +73,13 @@ NATION_REGION_CROSS_SQL = "SELECT n_nationkey, n_name, r_regionkey, r_name FROM
 
 
 def side_lines(side: DataFrame, order: str, value: str) -> DataFrame:
-    """Number the rows of a small side table 0, 1, ... by ``order``, like the lines of a side file.
+    """Number the rows of a side table 0, 1, ... by ``order``, like the lines of a side file.
 
-    The side table is a bounded dimension (checked), so numbering it in one
-    ordered pass is cheap.
+    A letter can choose no line beyond the number of characters there are, so
+    later rows are left out and the result is small for a table of any size.
     """
-    if not fits_broadcast(side):
-        raise ValueError("side table exceeds the broadcast bound")
-    return side.select((F.row_number().over(Window.orderBy(order)) - 1).alias("line"), F.col(value).alias("side_value"))
+    first = side.orderBy(order).limit(0x110000)
+    return first.select((F.row_number().over(Window.orderBy(order)) - 1).alias("line"), F.col(value).alias("side_value"))
 
 
 def positional_lookup(df: DataFrame, lines: DataFrame, col: str) -> DataFrame:

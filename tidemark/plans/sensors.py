@@ -119,7 +119,8 @@ def count_windows(readings: DataFrame, size: int = 10, slide: int = 10) -> DataF
     numbered = sequence_number(present(readings), ["id"], READING_ORDER, _hour_chunk(), out="seq")
     first_emit = F.ceil(F.col("seq") / slide) * slide
     last_emit = F.floor((F.col("seq") + size - 1) / slide) * slide
-    targets = numbered.select(
+    # With a slide above the size, some readings are in no window.
+    targets = numbered.where(first_emit <= last_emit).select(
         "id", "temperature", F.explode(F.sequence(first_emit.cast("long"), last_emit.cast("long"), F.lit(slide).cast("long"))).alias("emit")
     )
     return targets.groupBy("id", F.col("emit").alias("seq")).agg(

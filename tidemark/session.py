@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -43,9 +43,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one (on a cluster it
-    must be shared storage). Only when it is unset, as in local tests, a fresh
-    local folder is created and registered as the checkpoint folder.
+    This is ``spark.checkpoint.dir``, or the session's checkpoint folder, or else
+    a folder in the warehouse, which all executors share as well.
     """
     conf = spark.sparkContext.getConf()
     configured = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -54,9 +53,7 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tidemark-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

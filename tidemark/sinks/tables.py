@@ -9,9 +9,9 @@ in the ledger and is skipped, and readers always see a complete version.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,9 @@ LEDGER_SCHEMA = "batch_id bigint, version bigint"
 def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/_ledger")
-    except Exception:  # no ledger yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # any other error must not pass for an empty table
+            raise
         return None
 
 
@@ -95,16 +97,12 @@ def write_kv_set(df: DataFrame, key: F.Column, member: F.Column) -> DataFrame:
     return df.select(key.alias("key"), member.alias("member")).distinct()
 
 
-def append_evolving(spark: SparkSession, batch: DataFrame, path: str, shards: int = 4) -> DataFrame:
+def append_evolving(spark: SparkSession, batch: DataFrame, path: str, rows_per_file: int = 2_000_000) -> DataFrame:
     """Append ``batch`` to the Parquet table at ``path``, creating it when missing.
 
     New text columns of the batch are added to the table: files written
     earlier simply lack them and read back as NULL (schema merging on read).
-    Each batch is spread over ``shards`` files. Returns the table.
+    The number of files follows the size of the batch. Returns the table.
     """
-    batch.repartition(shards).write.mode("append").parquet(path)
+    batch.hint("rebalance").write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path)
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(path.replace("file:", ""))

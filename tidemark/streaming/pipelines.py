@@ -145,7 +145,7 @@ def ad_count_fields(counts: DataFrame) -> DataFrame:
     """Hash fields 'yyyy-MM-dd:area:city:ad' -> clicks of the key 'date:area:city:ads'."""
     return tables.write_kv_hash(
         counts, F.lit("date:area:city:ads"),
-        F.concat_ws(":", F.date_format("day", "yyyy-MM-dd"), "area", "city", "ad_id"), F.col("clicks"),
+        F.concat_ws(":", F.col("day").cast("string"), "area", "city", "ad_id"), F.col("clicks"),
     )
 
 

@@ -54,13 +54,3 @@ def read_topics(spark: SparkSession, servers: str, topics: list[str], start: str
 def read_message_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """A folder of Parquet files with the topic's columns, read as a stream (one or more files per batch)."""
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
-
-
-def stage_arrival_batches(messages: DataFrame, path: str, batch: str = "1 hour") -> None:
-    """Write a message table as one folder of files per arrival batch (broker time), for replay as a stream."""
-    from tidemark.operators.windows import parse_duration_ms
-
-    ms = parse_duration_ms(batch)
-    messages.withColumn("arrival_batch", F.floor(F.unix_millis("timestamp") / ms)).write.partitionBy(
-        "arrival_batch"
-    ).parquet(path)
