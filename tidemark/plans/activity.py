@@ -162,6 +162,48 @@ def daily_distinct_urls_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_daily_urls(page_visits(read_table(spark, base_dir, "page_logs").withColumn("row_no", F.lit(0)))[0])
 
 
+# --- sessions ---------------------------------------------------------------------------
+
+def sessions(lines: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits of each user cut into sessions wherever more than ``gap`` passes without one.
+
+    Repeated visits are counted first. Session starts come from scans in one-day
+    chunks, so a user with very many visits is spread over tasks.
+    """
+    gap_s = parse_duration_ms(gap) / 1000
+    valid = parse_page_lines(lines).where("valid")
+    seen = valid.groupBy("user_id", F.unix_seconds("visit_ts").alias("time"), "url").agg(F.count(F.lit(1)).alias("visits"))
+    day = F.floor(F.col("time") / DAY_S)
+    steps = previous_row(seen, ["user_id"], ["time", "url"], ["time"], day)
+    opens = ~F.col("prev_exists") | (F.col("time") - F.col("prev_time") > gap_s)
+    numbered = running_total(steps.withColumn("opens", opens.cast("long")), ["user_id"], ["time", "url"], "opens", day, out="session")
+    moment = F.struct("time", "url")
+    grouped = numbered.groupBy("user_id", "session").agg(
+        F.timestamp_seconds(F.min("time")).alias("session_start"), F.timestamp_seconds(F.max("time")).alias("session_end"),
+        F.sum("visits").alias("visits"), F.count_distinct("url").alias("urls"),
+        F.min(moment)["url"].alias("entry_url"), F.max(moment)["url"].alias("exit_url"))
+    return grouped.drop("session")
+
+
+def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page visits of every user as sessions separated by 30 minutes without a visit."""
+    configure(spark)
+    return sessions(read_table(spark, base_dir, "page_logs"))
+
+
+VISIT_SESSIONS_SQL = r"""
+WITH f AS (SELECT string_split(line, chr(1)) AS p FROM page_logs),
+v AS (SELECT p[3] AS user_id, p[4] AS url, try_strptime(p[2], '%Y-%m-%d %H:%M:%S') AS t FROM f
+      WHERE len(p) >= 4 AND p[3] <> '' AND p[4] <> '' AND regexp_full_match(p[2], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')),
+o AS (SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t, url) AS before FROM v WHERE t IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR t - before > INTERVAL 30 MINUTE) OVER (
+        PARTITION BY user_id ORDER BY t, url ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM o)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS visits, count(DISTINCT url) AS urls,
+  arg_min(url, (t, url)) AS entry_url, arg_max(url, (t, url)) AS exit_url
+FROM s GROUP BY user_id, session
+"""
+
+
 # --- user-type dictionary ---------------------------------------------------------------
 
 def dictionary_changes(changes: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tidemark.functions.envelopes import (
     position_dimension_columns,
     position_key,
 )
+from tidemark.operators.ordered import running_total
 from tidemark.operators.windows import parse_duration_ms
 from tidemark.schemas import MOVEMENT_FIELDS, POSITION_DIMENSIONS, STOCK_FIELDS, snake
 from tidemark.session import configure, fits_broadcast, fresh_dir, read_table
@@ -327,6 +328,75 @@ FROM i LEFT JOIN stock_position_store st ON {" AND ".join(f"st.{c} IS NOT DISTIN
 """
 
 
+def shortages(items: DataFrame, store: DataFrame) -> DataFrame:
+    """Items that take the stock of their position from 0 or more to below 0, in order of arrival.
+
+    Stock starts at the stored number, or 0 without a stored row. The running
+    stock is a scan in one-hour chunks of broker time, so a busy position is
+    spread over tasks.
+    """
+    arrival = ["timestamp", "message_partition", "message_offset", "item_index"]
+    moves = keyed_positions(items).select("position_key", "commodity_code", "delta", *arrival)
+    running = running_total(moves, ["position_key"], arrival, "delta", F.floor(F.unix_seconds("timestamp") / 3600), out="moved")
+    start = keyed_positions(store).select("position_key", F.col("id").alias("store_id"), "sum_inventory_number")
+    if fits_broadcast(start):
+        start = F.broadcast(start)
+    after = F.coalesce("sum_inventory_number", F.lit(0)) + F.col("moved")
+    stock = running.join(start, "position_key", "left").withColumns({"stock_before": after - F.col("delta"), "stock_after": after})
+    return stock.where((F.col("stock_before") >= 0) & (F.col("stock_after") < 0)).select(
+        "message_partition", "message_offset", "item_index", "store_id", "commodity_code", "stock_before", "stock_after")
+
+
+def stock_shortage_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every item of the topic that takes the running stock of its position below zero."""
+    messages = load_messages(spark, base_dir)
+    return shortages(position_items(messages), read_table(spark, base_dir, "stock_position_store"))
+
+
+STOCK_SHORTAGE_ALERTS_SQL = _GOOD_SQL + f""",
+i AS (SELECT "timestamp", partition AS message_partition, "offset" AS message_offset, CAST(item_index AS INTEGER) AS item_index,
+        coalesce(TRY_CAST(item->>'inventoryNumber' AS BIGINT), 0) AS delta, {_dims_sql()} FROM items),
+r AS (SELECT i.*, st.id AS store_id, coalesce(st.sum_inventory_number, 0) + sum(delta) OVER (
+        PARTITION BY {", ".join(f"i.{c}" for c in DIMENSION_COLUMNS)} ORDER BY "timestamp", message_partition, message_offset, item_index
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stock_after
+      FROM i LEFT JOIN stock_position_store st ON {" AND ".join(f"st.{c} IS NOT DISTINCT FROM i.{c}" for c in DIMENSION_COLUMNS)})
+SELECT message_partition, message_offset, item_index, store_id, commodity_code, CAST(stock_after - delta AS BIGINT) AS stock_before,
+  CAST(stock_after AS BIGINT) AS stock_after
+FROM r WHERE stock_after < 0 AND stock_after - delta >= 0
+"""
+
+
+def reconcile(items: DataFrame, dump: DataFrame) -> DataFrame:
+    """Positions whose summed stock differs between topic items and exported hits, or that one side lacks.
+
+    Repeated export lines count once. Both sides meet in one grouping, where NULL equals NULL.
+    """
+    hits = parse_hits(dump.select("line").distinct(), POSITION_DIMENSIONS + ["inventoryNumber"]).where("is_hit")
+    exported = hits.select(*position_dimension_columns("source."), F.coalesce("source.inventoryNumber", F.lit(0)).alias("export_number"))
+    both = items.select(*DIMENSION_COLUMNS, F.col("delta").alias("topic_number")).unionByName(exported, allowMissingColumns=True)
+    sums = both.groupBy(*DIMENSION_COLUMNS).agg(
+        F.sum("topic_number").alias("topic_number"), F.sum("export_number").alias("export_number"))
+    difference = F.coalesce("topic_number", F.lit(0)) - F.coalesce("export_number", F.lit(0))
+    return sums.where(~F.col("topic_number").eqNullSafe(F.col("export_number"))).withColumn("difference", difference)
+
+
+def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stock position that differs between the live topic and the search-index export."""
+    return reconcile(position_items(load_messages(spark, base_dir)), read_table(spark, base_dir, "stock_dump"))
+
+
+STOCK_RECONCILIATION_SQL = _GOOD_SQL + f""",
+h AS (SELECT DISTINCT line FROM stock_dump WHERE json_valid(line)),
+x AS (SELECT json_extract(line, '$._source') AS item FROM h WHERE json_type(line) = 'OBJECT'),
+n AS (SELECT {_dims_sql()}, coalesce(TRY_CAST(item->>'inventoryNumber' AS BIGINT), 0) AS topic_number, NULL AS export_number FROM items
+  UNION ALL
+  SELECT {_dims_sql()}, NULL, coalesce(TRY_CAST(item->>'inventoryNumber' AS BIGINT), 0) FROM x WHERE json_type(item) = 'OBJECT'),
+s AS (SELECT {", ".join(DIMENSION_COLUMNS)}, sum(topic_number)::BIGINT AS topic_number, sum(export_number)::BIGINT AS export_number
+      FROM n GROUP BY ALL)
+SELECT *, coalesce(topic_number, 0) - coalesce(export_number, 0) AS difference FROM s WHERE topic_number IS DISTINCT FROM export_number
+"""
+
+
 def customer_totals(messages: DataFrame) -> DataFrame:
     """Total stock and item count per customerEnableCode over all good items."""
     items = explode_items(decode_envelopes(messages, fields=["customerEnableCode", "inventoryNumber"]))
