@@ -158,6 +158,15 @@ def test_window_count_with_lateness(spark, data_root, table_set):
     assert bag(sensors.window_count_with_lateness(spark, d).collect()) == bag(want)
 
 
+@pytest.mark.parametrize("lateness,delay", [(30_000, 0), (0, 3_000), (25_000, 7_000)])
+def test_lateness_above_size_and_wild_times(spark, lateness, delay):
+    # Made-up readings; one is dated centuries ahead.
+    times = [1, 11, 2, 16, 3, 41, 12, 5, 44, 33, 20, 60, 31, 9]
+    rows = [{"row_no": i, "id": "ab"[i % 2], "ts": t * 1000} for i, t in enumerate([*times, 32_503_680_000, 61])]
+    got = sensors.counts_with_lateness(spark.createDataFrame(rows, "row_no long, id string, ts long"), "10 seconds", lateness, delay)
+    assert bag(got.collect()) == bag(lateness_by_rows(rows, 10_000, lateness, delay))
+
+
 def rise_by_rows(rows, hold=1000):
     horizon = max(r["ts"] for r in rows)
     per = defaultdict(list)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
-from tidemark.plans import behaviour, clicks, inventory, text
+from tidemark.plans import behaviour, clicks, engagement, inventory, text
 from tidemark.schemas import USER_BEHAVIOR_SCHEMA
 from tidemark.sinks import tables
 from tidemark.sources.files import with_file_position
@@ -68,6 +68,47 @@ def test_blacklist_batches_equal_batch_form(spark, data_root, tmp_path):
     want = clicks.counts_after_blacklist(clicks.valid_clicks(messages.drop("_day")), threshold=5, batch="1 day")
     assert bag(got.select("day", "area", "city", "ad_id", "clicks").collect()) == bag(
         want.select("day", "area", "city", "ad_id", "clicks").collect())
+    fields = tables.read_current(spark, str(tmp_path / "state" / "count_fields"))
+    assert bag(fields.collect()) == bag(pipelines.ad_count_fields(got).collect())
+    members = tables.read_current(spark, str(tmp_path / "state" / "blacklist_members")).collect()
+    black = tables.read_current(spark, str(tmp_path / "state" / "blacklist")).collect()
+    assert black and {tuple(m) for m in members} == {(f"day:blcklist:{b.day}", b.user_id) for b in black}
+    assert (max(b.day for b in black) - min(b.day for b in black)).days <= 7
+
+
+def test_sorted_counts_are_published_per_batch(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.001")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    spark.read.parquet(f"{d}/user_behavior.parquet").repartition(3).write.parquet(src)
+    stream = spark.readStream.schema(USER_BEHAVIOR_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    run_stream(pipelines.sliding_behavior_counts(stream), str(tmp_path / "ck"), mode="complete",
+               foreach_batch=pipelines.publish_sorted_counts(out), trigger={"availableNow": True}).awaitTermination()
+    assert bag(spark.read.parquet(f"{out}/latest").collect()) == bag(behaviour.sorted_window_counts(spark, d).collect())
+    assert [r[0] for r in spark.read.json(f"{out}/json").select("batch").distinct().orderBy("batch").collect()] == [0, 1, 2]
+
+
+def test_spend_report_is_upserted(spark, data_root, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "orders.parquet")).select(
+        F.col("o_custkey").alias("account_id"), F.col("o_orderkey").alias("amount"), F.col("o_orderdate").cast("timestamp").alias("transaction_time"))
+    src, table = str(tmp_path / "src"), str(tmp_path / "report")
+    orders.repartition(2).write.parquet(src)
+    stream = spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    run_stream(pipelines.running_spend(stream, "9000 days"), str(tmp_path / "ck"), mode="update", trigger={"availableNow": True},
+               foreach_batch=pipelines.publish_totals(spark, table, "spend", ["account_id", "log_ts"])).awaitTermination()
+    assert bag(spark.table("spend").collect()) == bag(engagement.hourly_spend(orders).collect())
+
+
+def test_push_counters_add_up(spark, tmp_path):
+    # Made-up push events.
+    rows = [("send", 1, 0, task, subset, dt.date(2026, 3, day)) for task in (0, 1, 2) for subset in (0, 1) for day in (1, 2)]
+    events = spark.createDataFrame(rows, "event string, platform int, partner int, task_id long, subset_id long, day date")
+    write = pipelines.add_push_counts(spark, str(tmp_path))
+    for batch_id, day in [(0, 1), (1, 2), (1, 2)]:  # the last one is a replay
+        write(events.where(F.dayofmonth("day") == day), batch_id)
+    got = tables.read_current(spark, str(tmp_path / "counters"))
+    want = engagement.push_funnel(events)
+    assert bag(got.select(want.columns).collect()) == bag(want.collect())
+    assert bag(tables.read_current(spark, str(tmp_path / "task_subsets")).collect()) == bag([(1, 1), (2, 1)])
 
 
 def test_word_count_stream_equals_batch(spark, data_root, tmp_path):

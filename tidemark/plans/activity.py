@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import strip, whole_number
 from tidemark.operators.ordered import previous_row, running_total
 from tidemark.operators.windows import parse_duration_ms
-from tidemark.session import configure, fits_broadcast, read_table
+from tidemark.session import configure, fits_broadcast, fresh_dir, read_table
 from tidemark.sources.files import with_file_position
 
 DAY_S = 86_400
@@ -128,8 +128,10 @@ def load_page_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_page_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed visits from raw page-log lines; malformed lines go to the rejected side output."""
-    return page_visits(load_page_lines(spark, base_dir))[0]
+    """Typed visits from raw page-log lines; malformed lines go to a table of rejects with their line numbers."""
+    visits, rejected = page_visits(load_page_lines(spark, base_dir))
+    rejected.write.parquet(fresh_dir(spark, "page-log-rejects"))
+    return visits
 
 
 def distinct_so_far(visits: DataFrame) -> DataFrame:
@@ -226,7 +228,8 @@ def enrich_as_of(activity: DataFrame, changes: DataFrame, bucket: str = "1 day")
     The change log becomes validity intervals per type id ([ts, next ts)); a
     delete gives an interval with no name. Intervals are copied into the day
     buckets they cover (open-ended ones up to the last activity day), so the
-    as-of lookup is an equi-join on (id, day) plus a range test.
+    as-of lookup is an equi-join on (id, day) plus a range test. There are few
+    types and many activities, so the intervals are broadcast while they fit.
     """
     bucket_s = parse_duration_ms(bucket) // 1000
     order = Window.partitionBy("id").orderBy("ts", "msg_id", "entry")
@@ -241,8 +244,11 @@ def enrich_as_of(activity: DataFrame, changes: DataFrame, bucket: str = "1 day")
         F.floor(F.unix_micros("valid_from") / (bucket_s * 1_000_000)),
         F.coalesce(F.floor((F.unix_micros("valid_to") - 1) / (bucket_s * 1_000_000)), F.lit(last_bucket).cast("long")),
     )))
+    spans = spans.select(F.col("id").alias("_id"), F.col("bucket").alias("_b"), "type_name", "valid_from", "valid_to")
+    if fits_broadcast(spans):
+        spans = F.broadcast(spans)
     a = acts.withColumn("bucket", F.floor(F.unix_seconds("activity_ts") / bucket_s))
-    joined = a.join(spans.select(F.col("id").alias("_id"), F.col("bucket").alias("_b"), "type_name", "valid_from", "valid_to"),
+    joined = a.join(spans,
                     (a["type"] == F.col("_id")) & (a["bucket"] == F.col("_b")) & (a["activity_ts"] >= F.col("valid_from"))
                     & (F.col("valid_to").isNull() | (a["activity_ts"] < F.col("valid_to"))), "left")
     return joined.select(F.col("id").alias("user_id"), F.col("type").alias("type_id"), "activity_ts", "type_name")

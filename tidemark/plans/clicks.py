@@ -1,8 +1,8 @@
 """Ad-click jobs over the click topic (one message per click, read as a message table).
 
 Arrival order is broker timestamp, then partition, then offset. Jobs that
-depend on arrival order scan it in one-hour blocks of broker time, so no step
-orders the whole topic in one task.
+depend on arrival order scan it in one-second blocks of broker time, so no task
+orders more than the clicks of some seconds.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tidemark.operators.windows import ms_to_ts, pane_aggregate, parse_duration_
 from tidemark.session import configure, fresh_dir, read_table
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
-BLOCK_MS = 3_600_000
+BLOCK_MS = 1_000
 # Blacklist threshold used by the registered jobs: the heaviest clicker on one
 # ad makes about 20 to 25 clicks a day per 1% of full volume. The operators keep
 # the threshold a parameter (the evident production intent is 100 a day).
@@ -86,15 +86,19 @@ def counts_after_blacklist(clicks: DataFrame, threshold: int = 100, batch: str =
     orders one row per batch and key.
     """
     batch_ms = parse_duration_ms(batch)
-    with_batch = clicks.withColumn("batch", F.floor(F.unix_millis("timestamp") / batch_ms))
-    per_batch = with_batch.groupBy("day", "user_id", "ad_id", "batch").agg(F.count(F.lit(1)).alias("n"))
+    # Clicks are counted per batch before anything is joined, so a busy user leaves few rows.
+    counted = clicks.groupBy("day", "user_id", "area", "city", "ad_id", F.floor(F.unix_millis("timestamp") / batch_ms).alias("batch")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_batch = counted.groupBy("day", "user_id", "ad_id", "batch").agg(F.sum("n").alias("n"))
+    # Only pairs that reach the threshold at all need their batches in order.
+    heavy = per_batch.groupBy("day", "user_id", "ad_id").agg(F.sum("n").alias("total")).where(F.col("total") >= threshold)
     upto = Window.partitionBy("day", "user_id", "ad_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    reached = per_batch.withColumn("cum", F.sum("n").over(upto)).where(F.col("cum") >= threshold)
-    blocked = reached.groupBy("day", "user_id").agg(F.min("batch").alias("block_batch"))
-    kept = with_batch.join(blocked, ["day", "user_id"], "left").where(
+    reached = per_batch.join(heavy, ["day", "user_id", "ad_id"], "left_semi").withColumn("cum", F.sum("n").over(upto))
+    blocked = reached.where(F.col("cum") >= threshold).groupBy("day", "user_id").agg(F.min("batch").alias("block_batch"))
+    kept = counted.join(blocked, ["day", "user_id"], "left").where(
         F.col("block_batch").isNull() | (F.col("batch") <= F.col("block_batch"))
     )
-    counts = kept.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    counts = kept.groupBy("day", "area", "city", "ad_id").agg(F.sum("n").alias("clicks"))
     return counts.withColumn(
         "field", F.concat_ws(":", F.col("day").cast("string"), "area", "city", "ad_id")
     )
@@ -236,19 +240,18 @@ def dedupe_within_watermark(clicks: DataFrame, delay: str = "2 minutes") -> Data
     """Keep each click unless it is late or a copy of a message still held in deduplication state.
 
     The watermark before a click is the largest earlier click time minus
-    ``delay``. A copy is dropped while an earlier kept copy is still in state
-    (its ts + delay above the watermark). Copies of one text share their ts,
-    so the check needs only the copies of the same text, ordered by arrival.
+    ``delay``. An on-time click is never older than the watermark, and copies of
+    one text share their click time. So while copies are on time, the first of
+    them is still in state, and the first on-time copy is the one that stays: a
+    grouping with a partial step, however many copies there are.
     """
     delay_ms = parse_duration_ms(delay)
+    if delay_ms <= 0:
+        raise ValueError("without a delay no message is held, so copies cannot be found")
     marked = running_max_before(clicks, ARRIVAL_ORDER, "ts", _arrival_block())
-    wm = F.col("max_before") - F.lit(delay_ms)
-    d = marked.withColumn("_on_time", wm.isNull() | (F.col("ts") >= wm))
-    copies = Window.partitionBy("value").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_earlier_kept", F.coalesce(F.max(F.col("_on_time").cast("int")).over(copies), F.lit(0)) > 0)
-    in_state = wm.isNull() | (F.col("ts") + F.lit(delay_ms) > wm)
-    kept = d.where(F.col("_on_time") & ~(F.col("_earlier_kept") & in_state))
-    return kept.select("partition", "offset", F.col("value").cast("string").alias("value"))
+    on_time = marked.where(F.col("max_before").isNull() | (F.col("ts") >= F.col("max_before") - F.lit(delay_ms)))
+    first = on_time.groupBy("value").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+    return first.select("first.partition", "first.offset", F.col("value").cast("string").alias("value"))
 
 
 def dedupe_clicks_bounded(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -447,7 +447,7 @@ FROM items GROUP BY 1, 2
 """
 
 
-def first_message_per_window(messages: DataFrame, size: str = "5 minutes") -> DataFrame:
+def first_message_per_window(messages: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Per company and envelope-time window: good messages and the envelope time of the first to arrive."""
     size_ms = parse_duration_ms(size)
     good = decode_envelopes(messages, fields=["inventoryNumber"]).where("good")
@@ -463,16 +463,16 @@ def first_message_per_window(messages: DataFrame, size: str = "5 minutes") -> Da
 
 
 def company_first_message(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per company and 5-minute window of envelope time, the first message's envelope time and a count."""
+    """Per company and 5-second window of envelope time, the first message's envelope time and a count."""
     return first_message_per_window(load_messages(spark, base_dir))
 
 
 COMPANY_FIRST_MESSAGE_SQL = _GOOD_SQL + """,
 e AS (SELECT js->>'companyName' AS company_name, TRY_CAST(js->>'timestamp' AS BIGINT) AS ets, * FROM g WHERE good)
-SELECT company_name, make_timestamp(ets // 300000 * 300000 * 1000) AS window_start,
-  make_timestamp((ets // 300000 + 1) * 300000 * 1000) AS window_end, count(*) AS messages,
+SELECT company_name, make_timestamp(ets // 5000 * 5000 * 1000) AS window_start,
+  make_timestamp((ets // 5000 + 1) * 5000 * 1000) AS window_end, count(*) AS messages,
   arg_min(ets, ("timestamp", partition, "offset")) AS first_envelope_ts
-FROM e GROUP BY company_name, ets // 300000
+FROM e GROUP BY company_name, ets // 5000
 """
 
 
@@ -539,8 +539,9 @@ def backfill_stock_rows(dump: DataFrame, load_ts: dt.datetime) -> DataFrame:
     return conform(shaped, trim_batch=True, zero_customer=True)
 
 
-def count_rejected_lines(dump: DataFrame) -> DataFrame:
-    return parse_hits(dump, ["inventoryNumber"]).where(~F.col("is_hit")).agg(F.count(F.lit(1)).alias("rejected"))
+def rejected_lines(dump: DataFrame) -> DataFrame:
+    """Export lines that are no hits, with their positions."""
+    return parse_hits(dump, ["inventoryNumber"]).where(~F.col("is_hit")).select("row_no", "line")
 
 
 def stock_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -548,8 +549,9 @@ def stock_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     dump = load_dump(spark, base_dir, "stock_dump")
     table = backfill_stock_rows(dump, BACKFILL_LOAD_TS)
     path = fresh_dir(spark, "stock-backfill")
-    table.write.parquet(path)
-    return spark.read.parquet(path).select(
+    table.write.parquet(f"{path}/detail")
+    rejected_lines(dump).write.parquet(f"{path}/rejects")
+    return spark.read.parquet(f"{path}/detail").select(
         "id", "commodity_code", "batch_no", "customer_id", "inventory_number", "quantity",
         "inventory_organization_id", "warehouse_code", "load_ts",
     )
@@ -572,8 +574,9 @@ def movement_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     dump = load_dump(spark, base_dir, "movement_dump")
     table = backfill_movement_rows(dump, BACKFILL_LOAD_TS)
     path = fresh_dir(spark, "movement-backfill")
-    table.write.parquet(path)
-    return spark.read.parquet(path).select(
+    table.write.parquet(f"{path}/detail")
+    rejected_lines(dump).write.parquet(f"{path}/rejects")
+    return spark.read.parquet(f"{path}/detail").select(
         "id", "order_no", "order_item_no", "commodity_code", "batch_no", "inventory_number", "purchase_number",
         "receive_number", "recheck_quantity", "sale_price", "taxed_price", "load_ts",
     )
@@ -595,9 +598,19 @@ def search_documents(dump: DataFrame) -> DataFrame:
     )
 
 
+def write_bulk_requests(documents: DataFrame, path: str) -> None:
+    """Documents as text files for a search engine's bulk endpoint: a line that names index and id, then the document."""
+    action = F.to_json(F.struct(F.struct(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
+    documents.select(F.concat_ws("\n", action, "doc")).write.text(path)
+
+
 def index_stock_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exported stock hits as search documents keyed by index and id, empty documents skipped."""
-    return search_documents(load_dump(spark, base_dir, "stock_dump"))
+    path = fresh_dir(spark, "search-documents")
+    search_documents(load_dump(spark, base_dir, "stock_dump")).write.parquet(f"{path}/documents")
+    documents = spark.read.parquet(f"{path}/documents")
+    write_bulk_requests(documents, f"{path}/bulk")
+    return documents
 
 
 def dump_fields(dump: DataFrame) -> DataFrame:

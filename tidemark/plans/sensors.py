@@ -317,43 +317,26 @@ def counts_with_lateness(
 ) -> DataFrame:
     """Window counts emitted when the watermark passes the window end ('first'), then once per tolerated late row ('update').
 
-    Computed from three facts per row: the watermark before and after it, its
-    window, and whether it is counted (watermark before it below end +
-    lateness). A window first fires at the first row after which the
-    watermark reaches its end and it holds counted rows; counted rows arriving
-    later each emit an update with the running count.
+    The watermark before a row tells all: rows that find it below their window's
+    end are in the first count, which is emitted once the watermark gets there.
+    Rows that find it at or above the end, but less than ``lateness`` above, each
+    emit the count so far; such a row emits 'first' if it opens its window.
     """
     size_ms, late_ms, delay_ms = parse_duration_ms(size), parse_duration_ms(lateness), parse_duration_ms(delay)
     block = F.floor(F.col("row_no") / ARRIVAL_BLOCK_ROWS)
-    rows = running_max_before(readings_with_position.select("row_no", "id", "ts"), ["row_no"], "ts", block)
-    rows = rows.withColumns({
-        "wm_before": F.col("max_before") - F.lit(delay_ms),
-        "wm_after": F.greatest(F.col("max_before"), F.col("ts")) - F.lit(delay_ms),
-        "end": F.floor(F.col("ts") / size_ms) * size_ms + size_ms,
-    })
-    counted = rows.where(F.col("wm_before").isNull() | (F.col("wm_before") < F.col("end") + F.lit(late_ms)))
-    # Watermark advance points: where the running watermark reaches a new window end.
-    advances = rows.where(F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before"))).select(
-        "row_no",
-        F.coalesce(F.floor(F.col("wm_before") / size_ms) * size_ms + size_ms, F.floor(F.col("wm_after") / size_ms) * size_ms).alias("_lo"),
-        (F.floor(F.col("wm_after") / size_ms) * size_ms).alias("_hi"),
-    ).where(F.col("_hi") >= F.col("_lo"))
-    reach = advances.select(
-        F.explode(F.sequence("_lo", "_hi", F.lit(size_ms).cast("long"))).alias("end"), "row_no"
-    ).groupBy("end").agg(F.min("row_no").alias("reach_row"))
-    numbered = counted.withColumn("n", F.row_number().over(Window.partitionBy("id", "end").orderBy("row_no")))
-    first_row = numbered.groupBy("id", "end").agg(F.min("row_no").alias("first_counted"))
-    fire = first_row.join(reach, "end").withColumn("fire_row", F.greatest("first_counted", "reach_row"))
-    with_fire = numbered.join(fire.select("id", "end", "fire_row"), ["id", "end"])
-    firsts = with_fire.where(F.col("row_no") <= F.col("fire_row")).groupBy("id", "end").agg(
-        F.count(F.lit(1)).alias("count")
-    ).withColumn("kind", F.lit("first"))
-    updates = with_fire.where(F.col("row_no") > F.col("fire_row")).select(
-        "id", "end", F.col("n").cast("long").alias("count"), F.lit("update").alias("kind")
-    )
-    return firsts.unionByName(updates).select(
-        "id", F.timestamp_millis("end").alias("window_end"), "count", "kind"
-    )
+    rows = running_max_before(readings_with_position.select("row_no", "id", "ts"), ["row_no"], "ts", block).select(
+        "row_no", "id", "ts", (F.col("ts") - F.pmod("ts", F.lit(size_ms)) + size_ms).alias("end"),
+        (F.col("max_before") - F.lit(delay_ms)).alias("watermark"))
+    in_time = F.col("watermark").isNull() | (F.col("watermark") < F.col("end"))
+    on_time = rows.where(in_time).groupBy("id", "end").agg(F.count(F.lit(1)).alias("count"))
+    last = readings_with_position.agg((F.max("ts") - F.lit(delay_ms)).alias("last"))  # one row
+    firsts = on_time.join(F.broadcast(last), F.col("end") <= F.col("last")).select("id", "end", "count", F.lit("first").alias("kind"))
+    late = rows.where(~in_time & (F.col("watermark") < F.col("end") + F.lit(late_ms))).withColumn(
+        "n", F.row_number().over(Window.partitionBy("id", "end").orderBy("row_no")))
+    updates = late.join(on_time, ["id", "end"], "left").select(
+        "id", "end", (F.coalesce("count", F.lit(0)) + F.col("n")).alias("count"),
+        F.when(F.col("count").isNull() & (F.col("n") == 1), "first").otherwise("update").alias("kind"))
+    return firsts.unionByName(updates).select("id", F.timestamp_millis("end").alias("window_end"), "count", "kind")
 
 
 def window_count_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clicks import valid_clicks
 from tidemark.functions.envelopes import decode_envelopes, explode_items, position_dimension_columns
+from tidemark.functions.text import strip
 from tidemark.operators.relational import top_n_per_group, word_count
+from tidemark.plans.clicks import blacklist_set_members
+from tidemark.plans.engagement import push_funnel
 from tidemark.plans.inventory import DIMENSION_COLUMNS, keyed_positions
 from tidemark.schemas import POSITION_DIMENSIONS
 from tidemark.sinks import tables
@@ -105,17 +108,25 @@ def publish_totals(spark: SparkSession, path: str, view: str, keys: list[str]) -
     return write
 
 
-def blacklist_and_counts(spark: SparkSession, root: str, threshold: int) -> BatchFn:
+def blacklist_and_counts(spark: SparkSession, root: str, threshold: int, keep_days: int = 7) -> BatchFn:
     """foreachBatch for one query that reads the click topic once for both the blacklist and the counts.
 
     Per batch: drop clicks of (day, user) blacklisted by an earlier batch; add
     the kept clicks to the ad counts and to the per-(day, user, ad) totals;
     list pairs whose total reaches ``threshold``. Each table has its own
     ledger, and the blacklist is read as of the previous batch, so a replay
-    recomputes exactly the same rows.
+    recomputes exactly the same rows. Totals and blacklists of days more than
+    ``keep_days`` before the latest are dropped.
+
+    Key-value stores load two more tables: ``count_fields``, hash fields with the
+    counts that the batch changed, and ``blacklist_members``, one set per day.
     """
     counts_path, pairs_path, black_path = f"{root}/ad_counts", f"{root}/pair_totals", f"{root}/blacklist"
 
+    def recent(rows: DataFrame) -> DataFrame:
+        latest = F.broadcast(rows.agg(F.max("day").alias("_latest")))  # one row
+        return rows.join(latest, F.col("day") >= F.date_sub("_latest", keep_days)).drop("_latest")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         clicks = valid_clicks(batch).persist()
         black = tables.read_current(spark, black_path)
@@ -128,15 +139,19 @@ def blacklist_and_counts(spark: SparkSession, root: str, threshold: int) -> Batc
                           lambda cur: tables.add_to_totals(ad_batch, cur, ["day", "area", "city", "ad_id"], "clicks"))
         pair_batch = kept.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
         tables.apply_once(spark, pairs_path, batch_id,
-                          lambda cur: tables.add_to_totals(pair_batch, cur, ["day", "user_id", "ad_id"], "clicks"))
+                          lambda cur: recent(tables.add_to_totals(pair_batch, cur, ["day", "user_id", "ad_id"], "clicks")))
 
         def extend(cur: DataFrame | None) -> DataFrame:
             reached = tables.read_current(spark, pairs_path).where(F.col("clicks") >= threshold).select("day", "user_id").distinct()
             new = reached.withColumn("since_batch", F.lit(batch_id).cast("long"))
             if cur is None:
                 return new
-            return cur.unionByName(new.join(cur.select("day", "user_id"), ["day", "user_id"], "left_anti"))
+            return recent(cur.unionByName(new.join(cur.select("day", "user_id"), ["day", "user_id"], "left_anti")))
         tables.apply_once(spark, black_path, batch_id, extend)
+        changed = tables.read_current(spark, counts_path).join(ad_batch.drop("clicks"), ["day", "area", "city", "ad_id"], "left_semi")
+        tables.apply_once(spark, f"{root}/count_fields", batch_id, lambda cur: tables.upsert(ad_count_fields(changed), cur, ["key", "field"]))
+        tables.apply_once(spark, f"{root}/blacklist_members", batch_id,
+                          lambda cur: blacklist_set_members(tables.read_current(spark, black_path)))
         clicks.unpersist()
     return write
 
@@ -149,6 +164,24 @@ def ad_count_fields(counts: DataFrame) -> DataFrame:
     )
 
 
+def sliding_behavior_counts(behavior: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Rows per sliding window and normalised behaviour word, for complete mode."""
+    words = behavior.select(F.lower(strip(F.col("behavior"))).alias("behavior"), F.timestamp_seconds("ts").alias("event_time"))
+    return words.groupBy(F.window("event_time", size, slide), "behavior").agg(F.count(F.lit(1)).alias("events"))
+
+
+def publish_sorted_counts(path: str) -> BatchFn:
+    """foreachBatch: sort the whole result by window, write it to ``path/json/batch=<id>`` and replace the table ``path/latest``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "behavior", "events")
+        rows = rows.orderBy("window_start", "behavior").persist()
+        if not rows.isEmpty():
+            rows.write.mode("overwrite").json(f"{path}/json/batch={batch_id}")
+            rows.write.mode("overwrite").parquet(f"{path}/latest")
+        rows.unpersist()
+    return write
+
+
 def dedupe_messages(messages: DataFrame, delay: str | None = None) -> DataFrame:
     """Drop repeated click messages by their text.
 
@@ -168,6 +201,26 @@ def cumulative_word_counts(lines: DataFrame, col: str = "value") -> DataFrame:
     return word_count(lines, col)
 
 
+# --- reports and counters --------------------------------------------------------------------------
+
+def running_spend(transactions: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Spend per account and hour for update mode; :func:`publish_totals` puts it into a report table by account and hour."""
+    hours = transactions.withWatermark("transaction_time", delay).groupBy("account_id", F.window("transaction_time", "1 hour"))
+    return hours.agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("transactions")).select(
+        "account_id", F.col("window.start").alias("log_ts"), "amount", "transactions")
+
+
+def add_push_counts(spark: SparkSession, root: str) -> BatchFn:
+    """foreachBatch: add the batch's push events to the table ``counters`` and new pairs of task and subset to ``task_subsets``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = push_funnel(batch)
+        keys = [c for c in counts.columns if c != "events"]
+        tables.apply_once(spark, f"{root}/counters", batch_id, lambda cur: tables.add_to_totals(counts, cur, keys, "events"))
+        pairs = counts.where("grain = 'task_subset'").select("task_id", "subset_id").distinct()
+        tables.apply_once(spark, f"{root}/task_subsets", batch_id, lambda cur: tables.upsert(pairs, cur, ["task_id", "subset_id"]))
+    return write
+
+
 # --- joins ----------------------------------------------------------------------------------------
 
 def stream_cart_buy_join(behavior_left: DataFrame, behavior_right: DataFrame) -> DataFrame:
@@ -197,7 +250,10 @@ def stream_interval_join(behavior_left: DataFrame, behavior_right: DataFrame, up
 
 
 def delta_totals_batch(spark: SparkSession, path: str) -> BatchFn:
-    """foreachBatch: add each micro-batch's summed deltas per (owner, location) to stored totals, once."""
+    """foreachBatch: add each micro-batch's summed deltas per (owner, location) to stored totals, once.
+
+    ``batches_touched`` counts micro-batches, so it depends on the trigger.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         items = explode_items(decode_envelopes(batch, fields=["ownerName", "goodsLocation", "inventoryNumber"]))
         sums = items.groupBy(F.col("item.ownerName").alias("owner_name"), F.col("item.goodsLocation").alias("goods_location")).agg(
