@@ -71,6 +71,16 @@ def test_near_copies_against_brute_force(spark):
                 assert kept[a] != kept[b]
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    texts = [f"{t} one two three four five" if i % 8 == 0 else f"{t} six seven eight nine ten" if i % 40 == 1 else t
+             for i, t in enumerate(sentences(9, 400))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    rarity = neardup.count_common(docs, "text", 1 / 30, 1 / 2)
+    _, common, _ = neardup.shingles_of(pa.array(["one two three four five"]))
+    assert rarity.shingles.tolist() == common.tolist()
+    assert abs(rarity.weights[0] - np.log(1 / 8) / np.log(1 / 30)) < 1e-6
+
+
 def test_draws_agree_as_often_as_bags_are_alike(monkeypatch):
     monkeypatch.setattr(neardup, "DRAWS", 1)
     monkeypatch.setattr(neardup, "BANDS", 60)
