@@ -117,3 +117,17 @@ def test_current_favourites(spark):
     rows = [(1, 7, 1, 10, 1), (1, 7, 0, 20, 2), (1, 8, 1, 5, 3), (1, 8, 0, 5, 2), (2, 7, 1, 1, 4)]
     df = spark.createDataFrame(rows, "user_id long, target_id long, status int, favourite_time long, event_id long")
     assert sorted(tuple(r) for r in current_favourites(df).collect()) == [(1, 8, 5), (2, 7, 1)]
+
+
+def test_search_documents_become_bulk_requests(spark, tmp_path):
+    import json
+
+    from tidemark.plans import inventory
+    # Made-up export lines: the later one of an id wins, an empty document is skipped.
+    lines = ['{"_index": "s", "_source": {"id": "1", "name": "old"}}', '{"_index": "s", "_source": {"id": "1", "name": "a\\nb", "x": null}}', "no hit"]
+    dump = spark.createDataFrame(list(enumerate(lines)), "row_no long, line string")
+    path = str(tmp_path / "bulk")
+    inventory.write_bulk_requests(inventory.search_documents(dump), path)
+    got = [json.loads(r.value) for r in spark.read.text(path).collect()]
+    assert got == [{"index": {"_index": "s", "_id": "1"}}, {"id": "1", "name": "a\nb"}]
+    assert [r.line for r in inventory.rejected_lines(dump).collect()] == ["no hit"]
