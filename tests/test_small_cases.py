@@ -77,7 +77,9 @@ def test_merge_with_store_new_position_starts_from_zero(spark):
 
 
 def test_as_of_enrichment_follows_deletes(spark):
-    t = lambda h: dt.datetime(2026, 3, 2, h)
+    def t(hour):
+        return dt.datetime(2026, 3, 2, hour)
+
     changes = spark.createDataFrame([
         (1, "INSERT", [("x", "first")], t(1)), (2, "UPDATE", [("x", "second")], t(3)), (3, "DELETE", [("x", None)], t(5)),
         (4, "QUERY", [], t(2)),
