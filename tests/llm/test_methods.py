@@ -128,6 +128,12 @@ def test_spans_and_linked_parts():
     assert secrets.link_parts('user: bob' + " " * 500 + 'x', [], 400) == ([], [])
 
 
+def test_very_long_words_take_linear_time():
+    text = "user: bob " + "漢." * 500_000 + "a" * 1_000_000 + " https://a.b/c " + "aB3" * 9
+    weak, _ = secrets.link_parts(text, secrets.certain_spans(text), len(text))
+    assert [text[a:b] for a, _, b in weak] == ["user: bob", "https://a.b/c", "aB3" * 9]
+
+
 def test_archives_read_back_in_order(spark):
     pages = [(i, f"http://{'ba'[i % 2]}.example.com/{i % 5}", "same" if i % 3 == 0 else f"<p>{i}\r\n\r\n</p>") for i in range(60)]
     got = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)).collect()

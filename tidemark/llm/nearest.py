@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import keep
 from tidemark.session import read_table
 
-#: Vectors of a tree and of a page, and queries that travel together.
-TREE, PAGE, QUERIES = 20_000, 128, 1024
+#: Vectors of a tree and of a page, and queries that travel together. Vectors are sent once per block of
+#: queries and queries once per tree, so trees and blocks of about the same size send the least.
+TREE, PAGE, QUERIES = 10_000, 128, 8192
 
 
 class Tree(NamedTuple):

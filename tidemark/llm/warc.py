@@ -27,6 +27,8 @@ from tidemark.session import fresh_dir, read_table
 
 #: Captures that are sorted in memory as one run.
 RUN = 50_000
+#: Captures that one task merges, on average, in a large index.
+RANGE = 100_000
 CAPTURE = pa.schema([
     ("url_key", pa.string()), ("captured", pa.string()), ("page_id", pa.int64()), ("payload_bytes", pa.int64()),
     ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("archive", pa.string()),
@@ -186,7 +188,8 @@ def merge_index(runs: DataFrame) -> DataFrame:
         while part := [row for _, row in zip(range(10_000), merged)]:
             yield pa.RecordBatch.from_pylist(part, CAPTURE)
 
-    return runs.repartitionByRange("url_key", "captured", "page_id").mapInArrow(merge, CAPTURE_SQL).drop("run")
+    ranges = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE))
+    return runs.repartitionByRange(ranges, "url_key", "captured", "page_id").mapInArrow(merge, CAPTURE_SQL).drop("run")
 
 
 def archive_pages(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", smallest_revisit: int = 0) -> DataFrame:
