@@ -31,6 +31,7 @@ def test_tokens_equal_those_of_the_tokenizers_library(vocabulary):
     rng = random.Random(1)
     texts = ["".join(rng.choice(" aab'stre<|endoftext|>\n\t12é漢²") for _ in range(rng.randint(0, 60))) for _ in range(3000)]
     texts += ["<|endoftext|>x", "", "a" * 5000, "".join(rng.choice("abcdefgh") for _ in range(9000))]
+    texts += [before + c * n + after for c in "=-x" for n in (513, 600, 601, 5000) for before in ("", " ", "a ", " y") for after in ("", "y", ".")]
     ids, bounds = bpe.Encoder(vocabulary).encode(texts)
     for i, want in enumerate(other.encode_batch(texts, add_special_tokens=False)):
         assert ids[bounds[i]:bounds[i + 1]].tolist() == want.ids, texts[i]

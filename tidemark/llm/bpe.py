@@ -107,7 +107,11 @@ def merge_words(vocabulary: Vocabulary, words: list[str]) -> tuple[np.ndarray, n
         if size.max() > 4 * vocabulary.longest:
             # No token grows longer than the longest, so a merge further away cannot reach this pair:
             # very long words merge in many places at once.
-            merge |= (ranks == lowest_around(ranks, vocabulary.longest)) & (entry >= 0)
+            # Equal pairs that overlap pair up from the start of their run, so they wait for all before them in it.
+            place = np.arange(len(ranks))
+            free = (ranks == lowest_around(ranks, vocabulary.longest)) & (entry >= 0)
+            start_of_run = np.maximum.accumulate(np.where(np.diff(ranks, prepend=-1) != 0, place, 0))
+            merge |= free & (np.maximum.accumulate(np.where(free, -1, place)) < start_of_run)
         places = np.flatnonzero(merge)
         # Of pairs that overlap, as in "aaa", every other one merges, from the left.
         run = np.flatnonzero(np.diff(places, prepend=-2) != 1)
