@@ -54,6 +54,14 @@ def test_dropping_copies_keeps_columns_and_one_of_each(spark, drop):
     assert drop(rows_of(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact.drop_copies, neardup.drop_near_copies])
+def test_repeated_texts_under_one_key_all_stay_once(spark, drop):
+    texts = ["one two three four five six", "seven eight nine ten eleven twelve", "red green blue white black grey", "north south east west up down"]
+    rows = [(key, text) for key, text in zip((None, None, 7, 7), texts) for _ in range(2)]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted({(str(key), text) for key, text in rows})
+
+
 def test_mix_of_odd_rows(spark):
     docs = rows_of(spark, TEXTS)
     taken = mixing.mix(docs).collect()

@@ -39,4 +39,6 @@ def drop_others(docs: DataFrame, found: DataFrame, key: str, text: str) -> DataF
                     .where("kept and not all").drop("kept", "all"), "repeated")
     if repeated.isEmpty():
         return out
-    return out.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([key]))
+    mark = "_" * (1 + max(map(len, docs.columns)))  # no column of docs has this name
+    again = docs.join(repeated, same(repeated), "left_semi").withColumn(mark, text_mark(text))
+    return out.unionByName(again.dropDuplicates([key, mark]).drop(mark))
