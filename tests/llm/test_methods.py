@@ -164,6 +164,14 @@ def test_site_tree_removes_what_repeats(spark):
     assert {r.page_id: r.text for r in got} == {i: f"{words[i]}& x\n{words[-i]}" for i in range(1, 12)}
 
 
+def test_many_captures_of_one_page_are_no_template(spark):
+    words = sentences(12, 4)
+    page = lambda i: f"<body><article><p>{words[i]}</p><ul><li>{words[i][:20]}</ul></article>"
+    rows = [(i, "http://a.example.com/", page(max(0, i - 20))) for i in range(24)]
+    got = sitetree.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"{words[max(0, i - 20)]}\n{words[max(0, i - 20)][:20].strip()}" for i in range(24)}
+
+
 def test_named_branches_go_and_articles_stay():
     page = ('<body class="has-sidebar"><header><h1>Site</h1></header><div id=nav-wrap><article class=post><header><h1>Title</h1></header>'
             "<p>a\n b<p>c <b>d</b><div class=share>no</div></article></div><div class=comments>hi</div><form>f</form><!-- <p>x -->")

@@ -46,6 +46,7 @@ CONTAINERS = set("center details div dl figure ol section table ul".split())
 
 
 END = "\0"  # pages cannot hold this character
+STYLES = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64()), ("form", pa.int64())]))
 
 
 class Element(NamedTuple):
@@ -143,19 +144,23 @@ def styles(page: str) -> dict[str, tuple[int, int]]:
 
 
 def style_importance(pages: DataFrame, site: str = "site", content_weight: float = 0.7) -> DataFrame:
-    """Importance from 0 to 1 of each ``path`` of each site, with the number of ``pages`` that have it.
+    """Importance from 0 to 1 of each ``path`` of each site, with the number of different ``pages`` that have it.
 
+    Captures with the same html are one page, or a page captured often would look like a template.
     It is the entropy over the pages of a node's content and make-up, as a share
     of the most that so many pages can have. One page alone gives importance 1.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(own.as_py(), path, kind, seen[kind]) for own, page in zip(batch[0], batch[1])
-                    for path, seen in styles(page.as_py() or "").items() for kind in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in
-                                              enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))], [site, "path", "kind", "seen"])
-
-    variants = (pages.select(site, "html").mapInArrow(scan, f"`{site}` string, path string, kind int, seen long")
+            found = [[{"path": path, "content": content, "form": form} for path, (content, form) in styles(page.as_py() or "").items()]
+                     for page in batch[1]]
+            yield pa.RecordBatch.from_arrays([batch[0], batch[2], pa.array(found, STYLES)], [site, "page", "styles"])
+
+    different = (pages.select(site, "html", F.xxhash64(F.coalesce("html", F.lit(""))).alias("page"))
+                 .mapInArrow(scan, f"`{site}` string, page long, styles array<struct<path:string,content:bigint,form:bigint>>")
+                 .dropDuplicates([site, "page"]))
+    variants = (different.select(site, F.explode("styles").alias("style"))
+                .select(site, "style.path", F.posexplode(F.array("style.content", "style.form")).alias("kind", "seen"))
                 .groupBy(site, "path", "kind", "seen").agg(F.count("*").alias("n")))
     count = F.sum("n")
     entropy = F.when(count > 1, 1 - F.sum(F.col("n") * F.log("n")) / (count * F.log(count))).otherwise(1.0)
