@@ -72,6 +72,19 @@ def test_near_copies_against_brute_force(spark):
                 assert kept[a] != kept[b]
 
 
+@pytest.mark.parametrize("block", [20, 256])
+def test_copies_that_are_only_like_their_original_are_one_group(spark, monkeypatch, block):
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    rng, original = random.Random(11), [f"w{i}" for i in range(304)]
+    texts = [" ".join(original)]
+    for i in range(2000):
+        edited = {rng.randrange(5) + 60 * k + 30 + rng.randrange(25) for k in range(5)}
+        texts.append(" ".join(f"new{i}x{k}" if k in edited else word for k, word in enumerate(original)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = neardup.find_near_copies(docs).groupBy("keep_id").count().collect()
+    assert max(r["count"] for r in groups) >= 0.98 * len(texts)
+
+
 def test_common_shingles_are_counted_in_all_documents(spark):
     texts = [f"{t} one two three four five" if i % 8 == 0 else f"{t} six seven eight nine ten" if i % 40 == 1 else t
              for i, t in enumerate(sentences(9, 400))]
