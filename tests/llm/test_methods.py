@@ -142,6 +142,14 @@ def test_spans_and_linked_parts():
     assert secrets.link_parts('user: bob' + " " * 500 + 'x', [], 400) == ([], [])
 
 
+def test_every_endpoint_beside_a_secret_is_found():
+    text = "user: bob " + "aB3" * 9 + " https://a.b/c https://d.e/f https://g.h/i\n\nhttps://j.k/l"  # made up for the test
+    weak, credentials = secrets.link_parts(text, secrets.certain_spans(text), 400)
+    assert [text[a:b] for a, _, b in weak] == ["user: bob", "aB3" * 9, "https://a.b/c", "https://d.e/f", "https://g.h/i"]
+    (*_, (low, high)), = credentials
+    assert all(low <= a and b <= high for a, _, b in weak)
+
+
 def test_very_long_words_take_linear_time():
     text = "user: bob " + "漢." * 500_000 + "a" * 1_000_000 + " https://a.b/c " + "aB3" * 9
     weak, _ = secrets.link_parts(text, secrets.certain_spans(text), len(text))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,8 @@ ENDPOINT = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\s\"'<>]+")
 PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n")
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-CREDENTIAL = pa.struct([("identifier", SPAN), ("secret", SPAN), ("endpoint", SPAN)])
+RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+CREDENTIAL = pa.struct([("identifier", SPAN), ("secret", SPAN), ("endpoint", SPAN), ("within", RANGE)])
 SPAN_SQL = "struct<kind:string,start:bigint,end:bigint>"
 
 
@@ -54,12 +56,17 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def nearest(parts: list[tuple[int, int, int]], low: int, high: int, at: int) -> tuple[int, int, int] | None:
-    """The part closest to ``at`` of those that meet [low, high). Parts are sorted and do not overlap."""
+def meeting(parts: list[tuple[int, int, int]], low: int, high: int) -> tuple[int, int]:
+    """Places, end exclusive, of the parts that meet [low, high). Parts are sorted and do not overlap."""
     first = bisect_left(parts, (low,))
     if first and parts[first - 1][2] > low:
         first -= 1
-    last = bisect_left(parts, (high,))
+    return first, bisect_left(parts, (high,))
+
+
+def nearest(parts: list[tuple[int, int, int]], low: int, high: int, at: int) -> tuple[int, int, int] | None:
+    """The part closest to ``at`` of those that meet [low, high)."""
+    first, last = meeting(parts, low, high)
     middle = min(max(bisect_left(parts, (at,)), first), last)
     near = parts[max(first, middle - 1):min(last, middle + 1)]
     return min(near, key=lambda part: abs(part[0] - at), default=None)
@@ -78,8 +85,9 @@ def link_parts(text: str, certain: list[tuple[int, int, int]], reach: int) -> tu
     """Weak spans that a complementary part supports, and the credentials that the parts form.
 
     A secret needs an identifier within ``reach`` characters in its paragraph, an
-    identifier needs a secret, an endpoint needs both. Each secret is linked to
-    the nearest identifier and endpoint, so the links grow with the secrets.
+    identifier needs a secret, an endpoint needs both. A credential is an identifier,
+    a secret, an endpoint and a range (low, high): the nearest parts, and where all
+    others lie that belong with them. So the links grow with the parts, not their pairs.
     """
     lower = text.lower()
     identifiers = [part for part in certain if part[1] == 1]
@@ -95,6 +103,7 @@ def link_parts(text: str, certain: list[tuple[int, int, int]], reach: int) -> tu
     endpoints = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)] if "://" in text else []
     breaks = [m.start() for m in PARAGRAPH_END.finditer(text)]
     weak, credentials = set(), []
+    edges = [0] * (len(endpoints) + 1)  # how many more linked secrets reach an endpoint than the one before it
 
     def scope(part: tuple[int, int, int]) -> tuple[int, int]:
         after = bisect_left(breaks, part[0])
@@ -107,11 +116,23 @@ def link_parts(text: str, certain: list[tuple[int, int, int]], reach: int) -> tu
         identifier = nearest(identifiers, low, high, secret[0])
         if identifier:
             endpoint = nearest(endpoints, low, high, secret[0])
-            credentials.append((identifier, secret, endpoint))
-            weak.update(part for part in (identifier, secret, endpoint) if part)
+            credentials.append((identifier, secret, endpoint, (low, high)))
+            weak.update((identifier, secret))
+            first, last = meeting(endpoints, low, high)
+            if first < last:
+                edges[first] += 1
+                edges[last] -= 1
     for identifier in identifiers:
         if nearest(secrets, *scope(identifier), identifier[0]):
             weak.add(identifier)
+    for endpoint, linked in zip(endpoints, accumulate(edges)):
+        low, high = scope(endpoint)
+        identifier, secret = (nearest(parts, low, high, endpoint[0]) for parts in (identifiers, secrets))
+        if linked or (identifier and secret):
+            weak.add(endpoint)
+        if not linked and identifier and secret:  # they are near the endpoint, but not near each other
+            credentials.append((identifier, secret, endpoint, (low, high)))
+            weak.update((identifier, secret))
     return sorted(part for part in weak if part[1] >= CERTAIN), credentials
 
 
@@ -120,7 +141,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", reach
 
     ``spans`` is a list of (kind, start, end) in code points, end exclusive, by
     start and then by the order of ``KINDS``. ``credentials`` links the parts that
-    belong together. A null or empty text has neither. Rows are treated one by
+    belong together: the nearest ones, and ``within`` which range all others lie. A null or empty text has neither. Rows are treated one by
     one, so repeated rows and null keys come out as they went in; other columns
     are not read.
     """
@@ -137,12 +158,13 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", reach
                 certain = certain_spans(content)
                 weak, credentials = link_parts(content, certain, reach)
                 spans.append([as_span(part) for part in sorted(certain + weak)])
-                links.append([dict(zip(("identifier", "secret", "endpoint"), map(as_span, row))) for row in credentials])
+                links.append([dict(zip(("identifier", "secret", "endpoint"), map(as_span, parts))) | {"within": {"start": low, "end": high}}
+                              for *parts, (low, high) in credentials])
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(spans, pa.list_(SPAN)), pa.array(links, pa.list_(CREDENTIAL))],
                 [key, "spans", "credentials"])
 
-    link = f"struct<identifier:{SPAN_SQL},secret:{SPAN_SQL},endpoint:{SPAN_SQL}>"
+    link = f"struct<identifier:{SPAN_SQL},secret:{SPAN_SQL},endpoint:{SPAN_SQL},within:struct<start:bigint,end:bigint>>"
     return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, spans array<{SPAN_SQL}>, credentials array<{link}>")
 
 
