@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import keep, pieces, ranges, text_bytes
-from tidemark.llm.groups import text_mark
-from tidemark.llm.neardup import in_order, join_groups, pivot_pairs, roots_of
+from tidemark.llm.neardup import join_groups, pivot_pairs, roots_of
 from tidemark.llm.words import STEP, mix, words_of
 from tidemark.session import read_table
 
@@ -101,76 +100,94 @@ def rank_common(docs: DataFrame, text: str, words: int) -> Ranks:
     return Ranks(shingles[order], places[order])
 
 
+def prefix_length(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """How many first shingles of a set meet one at least of every alike set. Such a set holds ``percent`` of them or more."""
+    spare = size * (100 - percent) / 100
+    return (F.floor(spare) if isinstance(size, Column) else np.floor(spare).astype(np.int64)) + 1
+
+
 def index_sets(docs: DataFrame, ranks: Ranks, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per row: ``key``, ``mark``, ``size`` of its set, ``same`` (equal for equal sets, null for empty ones), and its first shingles as ``prefix``."""
+    """Per row: ``key``, two marks of the row, ``size`` of its set, ``print`` (equal for equal sets, null for empty ones), and its first shingles as ``prefix``."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text, STEP):
             document, shingle = sets_of(batch[1], words)
             first = np.flatnonzero(np.diff(document, prepend=-1))
-            filled = document[first]
             size = np.bincount(document, minlength=batch.num_rows)
-            same = np.full(batch.num_rows, None)
+            prints = np.full(batch.num_rows, None)
             if len(first):
-                prints = np.stack([np.add.reduceat(mix(shingle * ODD[i]), first) for i in (-1, -2)], axis=1)
-                same[filled] = [row.tobytes() for row in prints]
-            # A set alike to one of n shingles has percent of them, so one at least of the first n - ceil(percent * n) + 1.
-            length = size - -(-size * percent // 100) + (size > 0)
+                sums = np.stack([np.add.reduceat(mix(shingle * ODD[i]), first) for i in (-1, -2)], axis=1)
+                prints[document[first]] = [row.tobytes() for row in sums]
+            length = np.where(size > 0, prefix_length(size, percent), 0)
             ordered = shingle[np.lexsort((shingle, shared.value.of(shingle), document))]
-            starts = np.cumsum(size) - size
-            prefix = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ordered[ranges(starts, length)].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch[0], batch[2], pa.array(size), pa.array(same, pa.binary()), prefix], [key, "mark", "size", "same", "prefix"])
+            prefix = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ordered[ranges(np.cumsum(size) - size, length)].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch[0], batch[2], batch[3], pa.array(size), pa.array(prints, pa.binary()), prefix], names)
 
+    names = [key, "_one", "_two", "size", "print", "prefix"]
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text, text_mark(text).alias("mark")).mapInArrow(scan, f"`{key}` {kind}, mark long, size long, same binary, prefix array<long>")
+    return docs.select(key, text, *row_marks(key, text)).mapInArrow(scan, f"`{key}` {kind}, _one long, _two long, size long, print binary, prefix array<long>")
+
+
+def row_marks(key: str, text: str) -> list[Column]:
+    """Two hashes that together tell a row from others."""
+    return [F.xxhash64(key, text).alias("_one"), F.xxhash64(text, key, F.lit(1)).alias("_two")]
 
 
 def index_lists(sets: DataFrame) -> DataFrame:
-    """Members (``bucket``, ``same``, ``size``, ``place`` of the shingle in the set) of every list of two or more. Equal lists come once."""
+    """Members of every list of two or more: ``bucket``, ``same``, ``size`` and the ``place`` of the shingle in the set.
+
+    Lists with the same members come once; ``weight`` tells how many they were.
+    """
     entries = sets.select("same", "size", F.posexplode("prefix").alias("place", "bucket"))
     lists = keep(entries.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("place").alias("_places"), F.bit_xor(F.xxhash64("same")).alias("_one"),
                                                F.bit_xor(F.xxhash64("same", F.lit(1))).alias("_two")).where("n > 1"), "lists")
-    single = keep(lists.groupBy("n", "_one", "_two").agg(F.min_by("bucket", F.struct("_places", "bucket")).alias("bucket")).select("bucket"), "lists")
+    single = keep(lists.groupBy("n", "_one", "_two").agg(F.min_by("bucket", F.struct("_places", "bucket")).alias("bucket"), F.count("*").alias("weight"))
+                  .select("bucket", "weight"), "lists")
     return keep(entries.join(single, "bucket"), "members")
 
 
-def shingle_sets(docs: DataFrame, members: DataFrame, sets: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``same`` and ``shingles`` (sorted, as bytes) of all ``members``."""
-    wanted = keep(sets.join(members.select("same").distinct(), "same", "left_semi").select("same", "_one.*"), "wanted")
-    texts = docs.select(F.col(key).alias("_own"), text, text_mark(text).alias("_own_mark"))
+def member_texts(docs: DataFrame, members: DataFrame, sets: DataFrame, key: str, text: str) -> DataFrame:
+    """``same`` and one ``text`` for each of the ``members``."""
+    wanted = keep(sets.join(members.select("same").distinct(), "same", "left_semi").select("same", "_row.*"), "wanted")
     # Members are a share of all documents, so the join shuffles at every size.
-    rows = texts.join(wanted.hint("merge"), F.col("_own").eqNullSafe(F.col("_key")) & (F.col("_own_mark") == F.col("_mark")))
+    rows = docs.select(F.col(text).alias("text"), *row_marks(key, text)).join(wanted.hint("merge"), ["_one", "_two"])
+    return keep(rows.groupBy("_one", "_two", "same").agg(F.first("text").alias("text")).select("same", "text"), "texts")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text, STEP):
-            document, shingle = sets_of(batch[1], words)
-            bounds = np.searchsorted(document, np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array([shingle[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                                             ["same", "shingles"])
-
-    return keep(rows.select("same", text).mapInArrow(scan, "same binary, shingles binary").dropDuplicates(["same"]), "shingles")
 
-
-def alike(both: np.ndarray | int, one: np.ndarray | int, two: np.ndarray | int, percent: int) -> np.ndarray | bool:
+def alike(both: np.ndarray | Column, one: np.ndarray | Column, two: np.ndarray | Column, percent: int) -> np.ndarray | Column:
     """Whether sets of sizes ``one`` and ``two`` with ``both`` shared shingles reach ``percent`` in Jaccard similarity."""
     return 100 * both >= percent * (one + two - both)
 
 
-def alike_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets are alike."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passed = []
-            for one, two in zip(batch["one"], batch["two"]):
-                one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                both = (two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one).sum()
-                passed.append(bool(alike(both, len(one), len(two), percent)))
-            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+def most_shared(both: np.ndarray | Column, one: np.ndarray | Column, two: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """The most shingles that two sets of sizes ``one`` and ``two`` can share if they share ``both`` of their first ones.
 
-    side = lambda end, name: shingles.select(F.col("same").alias(end), F.col("shingles").alias(name))
-    sizes = F.least(F.length("one"), F.length("two")) * 100 >= F.greatest(F.length("one"), F.length("two")) * percent
-    return pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").where(sizes).select("a", "b", "one", "two").mapInArrow(check, "a binary, b binary")
+    The prefix that ends first in the order of all shingles holds ``both`` shared ones.
+    What else is shared lies behind it.
+    """
+    least, greatest = (F.least, F.greatest) if isinstance(both, Column) else (np.minimum, np.maximum)
+    return both + greatest(least(one - prefix_length(one, percent), two - both), least(two - prefix_length(two, percent), one - both))
+
+
+def alike_pairs(pairs: DataFrame, lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sets are alike. Only pairs that share enough ``lists`` have their texts compared."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "one", STEP):
+            (owner, one), (other, two) = (sets_of(batch[side], words) for side in ("one", "two"))
+            sizes = [np.bincount(document, minlength=batch.num_rows) for document in (owner, other)]
+            start, end = np.cumsum(sizes, axis=1) - sizes, np.cumsum(sizes, axis=1)
+            both = np.array([len(own) - len(missing(own, two[start[1, i]:end[1, i]]))
+                             for i in range(batch.num_rows) for own in [one[start[0, i]:end[0, i]]]], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(alike(both, *sizes, percent), pa.bool_()))
+
+    ends = [lists.select(F.col("same").alias(end), F.col("size").alias(f"size_{end}"), F.col("lists").alias(f"lists_{end}")) for end in ("a", "b")]
+    both = F.aggregate(F.array_intersect("lists_a", "lists_b"), F.lit(0).cast("long"), lambda total, entry: total + entry["weight"])
+    most = most_shared(F.col("both"), F.col("size_a"), F.col("size_b"), percent)
+    likely = keep(pairs.join(ends[0], "a").join(ends[1], "b").withColumn("both", both).where(alike(most, F.col("size_a"), F.col("size_b"), percent))
+                  .select("a", "b"), "likely")
+    side = lambda end, name: texts.select(F.col("same").alias(end), F.col("text").alias(name))
+    return likely.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two").mapInArrow(check, "a long, b long")
 
 
 def open_lists(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -195,17 +212,14 @@ def block_pairs(members: DataFrame, percent: int) -> DataFrame:
     level = F.floor(F.log("size") / -np.log(share))  # sets that are alike are one level apart at most
     cell = members.withColumn("_cell", F.when(F.col("n") <= BLOCK, 0).otherwise(level * 8 + F.floor(F.col("place") * 40 / F.col("size"))))
     counts = keep(cell.groupBy("bucket", "_cell").agg(F.ceil(F.count("*") / BLOCK).alias("_parts")), "cells")
-    # Members by block; ranges of size and place tell which blocks can meet.
     placed = keep(cell.join(counts, ["bucket", "_cell"]).withColumn("block", F.struct("_cell", F.pmod(F.xxhash64("same"), F.col("_parts")).alias("part")))
                   .select("bucket", "block", "same", "root", "size", "place"), "blocks")
-    blocks = placed.groupBy("bucket", "block").agg(F.min("size").alias("size"), F.max("place").alias("before"), F.max(F.col("size") - F.col("place")).alias("after"),
-                                                   F.min("root").alias("least"), F.max("root").alias("most"))
-    one, two = (keep(blocks, "ranges").select("bucket", *(F.col(c).alias(f"{c}_{end}") for c in blocks.columns[1:])) for end in ("a", "b"))
-
-    def most_shared() -> Column:
-        return F.least("before_a", "before_b") + F.least("after_a", "after_b")
-
-    can = (F.col("block_a") <= F.col("block_b")) & (most_shared() * (1 + share) >= (F.col("size_a") + F.col("size_b")) * share * (1 - 1e-9))
+    blocks = keep(placed.groupBy("bucket", "block").agg(
+        F.min("size").alias("size"), F.max("place").alias("before"), F.max(F.col("size") - F.col("place")).alias("after"),
+        F.min("root").alias("least"), F.max("root").alias("most")), "ranges")
+    one, two = (blocks.select("bucket", *(F.col(c).alias(f"{c}_{end}") for c in blocks.columns[1:])) for end in ("a", "b"))
+    most = F.least("before_a", "before_b") + F.least("after_a", "after_b")
+    can = (F.col("block_a") <= F.col("block_b")) & (most * (1 + share) >= (F.col("size_a") + F.col("size_b")) * share * (1 - 1e-9))
     apart = F.least("least_a", "least_b") < F.greatest("most_a", "most_b")
     work = one.join(two, "bucket").where(can & apart).select("bucket", F.col("block_a").alias("low"), F.col("block_b").alias("high"))
     ends = work.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
@@ -215,52 +229,90 @@ def block_pairs(members: DataFrame, percent: int) -> DataFrame:
 
 def missing(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Entries of the sorted ``one`` that the sorted ``two`` lacks."""
-    return one[two[np.minimum(np.searchsorted(two, one), len(two) - 1)] != one]
-
-
-def link_blocks(percent: int, rows: pa.Table) -> pa.Table:
-    """Roots (``a``, ``b``) of groups that alike sets join, each of one ``left`` and one ``right`` set of ``rows``."""
-    names = rows["root"].to_pylist()
-    group = np.unique(np.array(names, object), return_inverse=True)[1]
-    bags = [np.frombuffer(bag.as_buffer(), np.uint64) for bag in rows["shingles"]]
-    left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("left", "right"))
-    size = np.array([len(bags[i]) for i in right])
-    shingle = np.concatenate([bags[i] for i in right])
-    order = np.argsort(shingle, kind="stable")
-    shingle, owner = shingle[order], np.repeat(np.arange(len(right)), size)[order]
-
-    def holders(of: np.ndarray) -> np.ndarray:
-        """How many of the shingles each right set holds."""
-        low = np.searchsorted(shingle, of)
-        return np.bincount(owner[ranges(low, np.searchsorted(shingle, of, "right") - low)], minlength=len(right))
-
-    links: list[tuple[bytes, bytes]] = []
-    before, both = np.zeros(0, np.uint64), np.zeros(len(right), np.int64)
-    # Sets with a like beginning tend to be alike as a whole.
-    for i in sorted(left, key=lambda i: bags[i][:2].tolist()):
-        if (group[right] == group[i]).all():
-            continue
-        own = bags[i]
-        new, gone = (missing(own, before), missing(before, own)) if len(before) else (own, before)
-        both = both + holders(new) - holders(gone) if len(new) + len(gone) < len(own) else holders(own)
-        before = own
-        for j in right[alike(both, len(own), size, percent)]:
-            if group[j] != group[i]:
-                links.append((min(names[i], names[j]), max(names[i], names[j])))
-                group[group == group[j]] = group[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
-
-
-def link_sets(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    return one[two[np.minimum(np.searchsorted(two, one), len(two) - 1)] != one] if len(two) else one
+
+
+class Holders:
+    """Which of several sets hold an entry, and with what weight."""
+
+    def __init__(self, sets: list[np.ndarray], weights: list[np.ndarray] | None = None):
+        entry = np.concatenate(sets)
+        order = np.argsort(entry, kind="stable")
+        self.entry, self.owner = entry[order], np.repeat(np.arange(len(sets)), [len(own) for own in sets])[order]
+        self.weight, self.n = None if weights is None else np.concatenate(weights)[order], len(sets)
+
+    def count(self, entries: np.ndarray) -> np.ndarray:
+        """The weight of the ``entries`` that each set holds."""
+        low = np.searchsorted(self.entry, entries)
+        at = ranges(low, np.searchsorted(self.entry, entries, "right") - low)
+        return np.bincount(self.owner[at], None if self.weight is None else self.weight[at], self.n).astype(np.int64)
+
+
+def sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.flatnonzero(rows[side].to_numpy()) for side in ("left", "right"))
+
+
+def likely_members(rows: pa.Table, percent: int) -> pa.Table:
+    """The ``rows`` of two blocks that share enough ``lists`` with a row of another group on the other side."""
+    left, right = sides(rows)
+    size, root = rows["size"].to_numpy(), rows["root"].to_numpy()
+    lists = [(np.array([e["bucket"] for e in own]), np.array([e["weight"] for e in own])) for own in rows["lists"].to_pylist()]
+    index, likely = Holders([lists[i][0] for i in right], [lists[i][1] for i in right]), np.zeros(len(size), bool)
+    for i in left:
+        most = most_shared(index.count(lists[i][0]), size[i], size[right], percent)
+        found = right[alike(most, size[i], size[right], percent) & (root[right] != root[i])]
+        likely[found] = True
+        likely[i] |= len(found) > 0
+    return rows.drop_columns(["size", "lists"]).filter(pa.array(likely))
+
+
+def link_blocks(rows: pa.Table, words: int, percent: int) -> pa.Table:
+    """Roots (``a``, ``b``) of groups that alike sets join, each of one ``left`` and one ``right`` text of ``rows``."""
+    root, (left, right) = rows["root"].to_numpy(), sides(rows)
+    document, shingle = sets_of(rows["text"].combine_chunks(), words)
+    bounds = np.searchsorted(document, np.arange(len(root) + 1))
+    bags = [shingle[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
+    links: list[tuple[int, int]] = []
+    if len(left) and len(right):
+        size, group, index = np.diff(bounds)[right], root.copy(), Holders([bags[i] for i in right])
+        before, both = np.zeros(0, np.uint64), np.zeros(len(right), np.int64)
+        # Sets with a like beginning tend to be alike as a whole.
+        for i in sorted(left, key=lambda i: bags[i][:2].tolist()):
+            if (group[right] == group[i]).all():
+                continue
+            own = bags[i]
+            new, gone = missing(own, before), missing(before, own)
+            both = both + index.count(new) - index.count(gone) if len(new) + len(gone) < len(own) else index.count(own)
+            before = own
+            for j in right[alike(both, len(own), size, percent)]:
+                if group[j] != group[i]:
+                    links.append((min(root[i], root[j]), max(root[i], root[j])))
+                    group[group == group[j]] = group[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def compare_lists(rest: DataFrame, lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Roots (``a``, ``b``) of groups that alike sets join, from all pairs of each list."""
+    def sift(rows: pa.Table) -> pa.Table:
+        return likely_members(rows, percent)
+
+    def link(rows: pa.Table) -> pa.Table:
+        return link_blocks(rows, words, percent)
+
+    blocks = block_pairs(rest, percent)
+    likely = keep(blocks.join(lists, "same").select(*blocks.columns, "size", "lists").groupBy("bucket", "low", "high").applyInArrow(sift, blocks.schema), "likely")
+    return (likely.join(texts, "same").select("bucket", "low", "high", "root", "text", "left", "right")
+            .groupBy("bucket", "low", "high").applyInArrow(link, "a long, b long"))
+
+
+def link_sets(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``same`` and ``root`` of every set that is alike to another; groups are connected by links and share a root.
 
     While lists are long and it joins many, each list meets one of its sets at a time:
     the one that meets most others. The rest is compared block by block.
     """
-    def link(rows: pa.Table) -> pa.Table:
-        return link_blocks(percent, rows)
-
-    roots, before = members.sparkSession.createDataFrame([], "same binary, root binary"), None
+    lists = keep(members.groupBy("same").agg(F.first("size").alias("size"), F.collect_list(F.struct("bucket", "weight")).alias("lists")), "lists")
+    roots, before = members.sparkSession.createDataFrame([], "same long, root long"), None
     while True:
         rest = open_lists(members, roots)
         rows, apart = rest.agg(F.count("*"), F.sum(F.col("apart") / F.col("n"))).first()
@@ -268,11 +320,10 @@ def link_sets(members: DataFrame, shingles: DataFrame, percent: int) -> DataFram
             return roots
         last = apart <= rows or (before is not None and apart > before / 2)
         if last:
-            sets = block_pairs(rest, percent).join(shingles, "same").select("bucket", "low", "high", "root", "shingles", "left", "right")
-            found = sets.groupBy("bucket", "low", "high").applyInArrow(link, "a binary, b binary")
+            found = compare_lists(rest, lists, texts, words, percent)
         else:
             pairs, pivots = pivot_pairs(rest)
-            found = roots_of(alike_pairs(pairs, shingles, percent), roots)
+            found = roots_of(alike_pairs(pairs, lists, texts, words, percent), roots)
             members = keep(rest.join(pivots, "bucket").where("same != pivot").select("bucket", "same", "size", "place"), "members")
         found = keep(found.distinct(), "links")
         if not found.isEmpty():
@@ -293,14 +344,14 @@ def find_links(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     its keys are null. An empty table gives an empty result. Other columns are not read.
     """
     rows = keep(index_sets(docs, rank_common(docs, text, words), key, text, words, percent), "sets")
-    sets = keep(rows.where("same is not null").groupBy("same").agg(
-        F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.min(F.struct(F.col(key).alias("_key"), F.col("mark").alias("_mark"))).alias("_one")), "sets")
+    sets = keep(rows.where("print is not null").groupBy("print").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.min(F.struct("_one", "_two")).alias("_row"))
+                .withColumn("same", F.monotonically_increasing_id()), "sets")
     members = index_lists(sets)
-    roots = link_sets(members, shingle_sets(docs, members, sets, key, text, words), percent)
-    grouped = keep(rows.select(key, "size", "same").join(roots, "same", "left").withColumn("root", F.coalesce("root", "same")), "grouped")
+    roots = link_sets(members, member_texts(docs, members, sets, key, text), words, percent)
+    groups = sets.select("print", "same").join(roots, "same", "left").select("print", F.coalesce("root", "same").alias("root"))
+    grouped = keep(rows.select(key, "size", "print").join(groups, "print", "left").select(key, "size", "root"), "grouped")
     least = grouped.where("root is not null").groupBy("root").agg(F.min(key).alias("_least"), F.count("*").alias("_n")).where("_n > 1")
-    return grouped.join(least.drop("_n"), "root", "left").select(
-        key, F.col("size").alias("n_shingles"), F.coalesce("_least", key).alias("component_id"))
+    return grouped.join(least.drop("_n"), "root", "left").select(key, F.col("size").alias("n_shingles"), F.coalesce("_least", key).alias("component_id"))
 
 
 def linked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
