@@ -256,10 +256,12 @@ def likely_members(rows: pa.Table, percent: int) -> pa.Table:
     """The ``rows`` of two blocks that share enough ``lists`` with a row of another group on the other side."""
     left, right = sides(rows)
     size, root = rows["size"].to_numpy(), rows["root"].to_numpy()
-    lists = [(np.array([e["bucket"] for e in own]), np.array([e["weight"] for e in own])) for own in rows["lists"].to_pylist()]
-    index, likely = Holders([lists[i][0] for i in right], [lists[i][1] for i in right]), np.zeros(len(size), bool)
+    column = rows["lists"].combine_chunks()
+    entries, bounds = column.flatten(), np.append(0, np.cumsum(column.value_lengths().to_numpy()))
+    lists, weights = ([values[i:j] for i, j in zip(bounds[:-1], bounds[1:])] for field in ("bucket", "weight") for values in [entries.field(field).to_numpy()])
+    index, likely = Holders([lists[i] for i in right], [weights[i] for i in right]), np.zeros(len(size), bool)
     for i in left:
-        most = most_shared(index.count(lists[i][0]), size[i], size[right], percent)
+        most = most_shared(index.count(lists[i]), size[i], size[right], percent)
         found = right[alike(most, size[i], size[right], percent) & (root[right] != root[i])]
         likely[found] = True
         likely[i] |= len(found) > 0
