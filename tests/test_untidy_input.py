@@ -55,12 +55,12 @@ def test_large_sides_are_not_refused(spark, monkeypatch):
     assert relational.cartesian(left, right).count() == 35
 
 
-def test_a_broken_ledger_is_an_error(spark, tmp_path):
+def test_a_broken_log_is_an_error(spark, tmp_path):
     path = str(tmp_path / "table")
     assert tables.current_version(spark, path) is None
     build = lambda current: spark.range(3)
     assert tables.apply_once(spark, path, 1, build) and not tables.apply_once(spark, path, 1, build)
-    (tmp_path / "table" / "_ledger" / "part-broken.parquet").write_bytes(b"not a table")
+    (tmp_path / "table" / "_log" / "part-broken.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception) as caught:
         tables.apply_once(spark, path, 2, build)
     assert not isinstance(caught.value, AnalysisException) or caught.value.getCondition() != "PATH_NOT_FOUND"

@@ -122,3 +122,15 @@ def running_max_before(
     else:
         joined = d.join(prefix, CHUNK)
     return joined.withColumn(out, F.greatest(F.col("_prefix"), F.col("_local"))).drop("_local", "_prefix", CHUNK)
+
+
+def last_known(df: DataFrame, keys: list[str], order: list, value: str, chunk: Column, out: str) -> DataFrame:
+    """The latest ``value`` that is not NULL among each key's rows up to and including this one, in ``order``."""
+    d = df.withColumn(CHUNK, chunk)
+    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*_orders(order)).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_local", F.last(value, ignorenulls=True).over(in_chunk))
+    ends = (df.withColumn(CHUNK, chunk).groupBy(*keys, CHUNK)
+            .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*_orders(order)))).alias("_end")))
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, CHUNK, F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    return _null_safe_join(d, carried, keys + [CHUNK]).withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry", CHUNK)

@@ -53,7 +53,12 @@ def window_starts(ts_ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0
 
 def ms_to_ts(col: Column) -> Column:
     """Epoch milliseconds to a timestamp; NULL if there is none so far off."""
-    return F.when(F.abs(col) <= MAX_TIMESTAMP_MS, F.timestamp_millis(col))
+    return F.when(col.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(col))
+
+
+def s_to_ts(col: Column) -> Column:
+    """Epoch seconds to a timestamp; NULL if there is none so far off."""
+    return F.when(col.between(-(MAX_TIMESTAMP_MS // 1000), MAX_TIMESTAMP_MS // 1000), F.timestamp_seconds(col))
 
 
 def pane_aggregate(
@@ -89,15 +94,15 @@ def pane_aggregate(
     return (
         windows.groupBy("window_start_ms", *keys)
         .agg(*[c.alias(n) for n, c in final.items()])
-        .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+        .withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))
     )
 
 
 def tumbling_aggregate(df: DataFrame, ts_ms: str, keys: list[str], size_ms: int, aggs: dict[str, Column]) -> DataFrame:
     """Keyed aggregate per fixed window [start, start + size) aligned to the epoch."""
     return (
-        df.withColumn("window_start_ms", F.floor(F.col(ts_ms) / F.lit(size_ms)).cast("long") * F.lit(size_ms))
+        df.withColumn("window_start_ms", F.try_multiply(F.floor(F.col(ts_ms) / F.lit(size_ms)).cast("long"), F.lit(size_ms)))
         .groupBy("window_start_ms", *keys)
         .agg(*[c.alias(n) for n, c in aggs.items()])
-        .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+        .withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))
     )

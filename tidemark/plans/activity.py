@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip, whole_number
-from tidemark.operators.ordered import previous_row, running_total
-from tidemark.operators.windows import parse_duration_ms
+from tidemark.operators.ordered import last_known, previous_row, running_total, sequence_number
+from tidemark.operators.windows import parse_duration_ms, s_to_ts
 from tidemark.session import configure, fits_broadcast, fresh_dir, read_table
 from tidemark.sources.files import with_file_position
 
@@ -73,8 +73,8 @@ def login_windows(logins: DataFrame, size: str = "3 seconds") -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
     return agg.select(
-        "user_id", F.timestamp_seconds(F.col("_w") * size_s).alias("window_start"),
-        F.timestamp_seconds((F.col("_w") + 1) * size_s).alias("window_end"), "events", "first_time", "last_time",
+        "user_id", s_to_ts(F.try_multiply("_w", F.lit(size_s))).alias("window_start"),
+        s_to_ts(F.try_multiply(F.col("_w") + 1, F.lit(size_s))).alias("window_end"), "events", "first_time", "last_time",
     )
 
 
@@ -153,9 +153,23 @@ def daily_distinct_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_so_far(page_visits(load_page_lines(spark, base_dir))[0])
 
 
-def approx_daily_urls(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct URLs per user and day (HyperLogLog++ sketch, mergeable across tasks)."""
-    return visits.groupBy("user_id", "visit_date").agg(F.approx_count_distinct("url", rsd).alias("approx_urls"))
+def daily_url_sketches(visits: DataFrame, size: int = 14) -> DataFrame:
+    """A sketch of the URLs of each user and day.
+
+    A sketch of few URLs takes some bytes; none takes more than 2 ** ``size``. Stored
+    ones can be merged with those of later visits.
+    """
+    return visits.groupBy("user_id", "visit_date").agg(F.hll_sketch_agg("url", size).alias("urls"))
+
+
+def merge_url_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per user and day."""
+    return sketches.groupBy("user_id", "visit_date").agg(F.hll_union_agg("urls").alias("urls"))
+
+
+def approx_daily_urls(visits: DataFrame) -> DataFrame:
+    """Approximate distinct URLs per user and day, with an error of about 1%."""
+    return daily_url_sketches(visits).select("user_id", "visit_date", F.hll_sketch_estimate("urls").alias("approx_urls"))
 
 
 def daily_distinct_urls_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,7 +195,7 @@ def sessions(lines: DataFrame, gap: str = "30 minutes") -> DataFrame:
     numbered = running_total(steps.withColumn("opens", opens.cast("long")), ["user_id"], ["time", "url"], "opens", day, out="session")
     moment = F.struct("time", "url")
     grouped = numbered.groupBy("user_id", "session").agg(
-        F.timestamp_seconds(F.min("time")).alias("session_start"), F.timestamp_seconds(F.max("time")).alias("session_end"),
+        s_to_ts(F.min("time")).alias("session_start"), s_to_ts(F.max("time")).alias("session_end"),
         F.sum("visits").alias("visits"), F.count_distinct("url").alias("urls"),
         F.min(moment)["url"].alias("entry_url"), F.max(moment)["url"].alias("exit_url"))
     return grouped.drop("session")
@@ -222,36 +236,24 @@ def parse_activities(activity: DataFrame) -> DataFrame:
     return activity.withColumn("activity_ts", F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
-def enrich_as_of(activity: DataFrame, changes: DataFrame, bucket: str = "1 day") -> DataFrame:
+def enrich_as_of(activity: DataFrame, changes: DataFrame) -> DataFrame:
     """Attach to each activity the type name valid at its time (changes at the same instant apply first).
 
-    The change log becomes validity intervals per type id ([ts, next ts)); a
-    delete gives an interval with no name. Intervals are copied into the day
-    buckets they cover (open-ended ones up to the last activity day), so the
-    as-of lookup is an equi-join on (id, day) plus a range test. There are few
-    types and many activities, so the intervals are broadcast while they fit.
+    Changes and activities of a type are put in one order of time, and the last change
+    is carried forward to the activities behind it, across chunks of a day. So a busy
+    type is spread over tasks, and a name that stays for years costs no more than one
+    that stays for a minute.
     """
-    bucket_s = parse_duration_ms(bucket) // 1000
-    order = Window.partitionBy("id").orderBy("ts", "msg_id", "entry")
-    entries = dictionary_changes(changes)
-    intervals = entries.select(
-        "id", F.when(F.col("is_put"), F.col("name")).alias("type_name"), F.col("ts").alias("valid_from"),
-        F.lead("ts").over(order).alias("valid_to"),
-    ).where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    acts = parse_activities(activity).where(F.col("activity_ts").isNotNull())
-    last_bucket = acts.agg(F.max(F.floor(F.unix_seconds("activity_ts") / bucket_s))).first()[0]
-    spans = intervals.withColumn("bucket", F.explode(F.sequence(
-        F.floor(F.unix_micros("valid_from") / (bucket_s * 1_000_000)),
-        F.coalesce(F.floor((F.unix_micros("valid_to") - 1) / (bucket_s * 1_000_000)), F.lit(last_bucket).cast("long")),
-    )))
-    spans = spans.select(F.col("id").alias("_id"), F.col("bucket").alias("_b"), "type_name", "valid_from", "valid_to")
-    if fits_broadcast(spans):
-        spans = F.broadcast(spans)
-    a = acts.withColumn("bucket", F.floor(F.unix_seconds("activity_ts") / bucket_s))
-    joined = a.join(spans,
-                    (a["type"] == F.col("_id")) & (a["bucket"] == F.col("_b")) & (a["activity_ts"] >= F.col("valid_from"))
-                    & (F.col("valid_to").isNull() | (a["activity_ts"] < F.col("valid_to"))), "left")
-    return joined.select(F.col("id").alias("user_id"), F.col("type").alias("type_id"), "activity_ts", "type_name")
+    acts = parse_activities(activity).where(F.col("activity_ts").isNotNull()).select(
+        F.col("id").alias("user_id"), F.col("type").alias("type_id"), "activity_ts", F.unix_micros("activity_ts").alias("micros"), F.lit(True).alias("is_activity"))
+    puts = dictionary_changes(changes).select(
+        F.col("id").alias("type_id"), F.unix_micros("ts").alias("micros"), F.lit(False).alias("is_activity"), "msg_id", "entry",
+        F.struct(F.when(F.col("is_put"), F.col("name")).alias("name")).alias("change"))
+    both = acts.unionByName(puts, allowMissingColumns=True)
+    named = last_known(both, ["type_id"], ["micros", "is_activity", "msg_id", "entry"], "change", F.floor(F.col("micros") / (DAY_S * 1_000_000)), out="known")
+    # A missing type has no name, even if the dictionary names a missing id.
+    name = F.when(F.col("type_id").isNotNull(), F.col("known.name"))
+    return named.where("is_activity").select("user_id", "type_id", "activity_ts", name.alias("type_name"))
 
 
 def user_type_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,14 +309,24 @@ FROM user_activity a LEFT JOIN s ON a.type = s.id
 """
 
 
-def name_history(changes: DataFrame) -> DataFrame:
-    """For each put, the names given to its type id so far, in change order (NULL names kept)."""
-    puts = dictionary_changes(changes).where("is_put")
-    upto = Window.partitionBy("id").orderBy("ts", "msg_id", "entry").rowsBetween(Window.unboundedPreceding, 0)
-    return puts.select(
-        F.col("id").alias("type_id"), "msg_id", "entry", "ts",
-        F.transform(F.collect_list(F.struct("name")).over(upto), lambda s: s["name"]).alias("names"),
-    )
+def name_history(changes: DataFrame, chunk: int = 1000) -> DataFrame:
+    """For each put, the names given to its type id so far, in change order (NULL names kept).
+
+    Lists are built for ``chunk`` puts at a time and follow the lists of earlier chunks,
+    so no task needs all changes of one id.
+    """
+    order = ["ts", "msg_id", "entry"]
+    puts = dictionary_changes(changes).where("is_put").select(F.col("id").alias("type_id"), "msg_id", "entry", "ts", F.struct("name").alias("_name"))
+    numbered = sequence_number(puts, ["type_id"], order, F.to_date("ts")).withColumn("_part", F.floor((F.col("seq") - 1) / chunk))
+    upto = Window.partitionBy("type_id", "_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    own = numbered.withColumn("_names", F.collect_list("_name").over(upto))
+    lists = numbered.groupBy("type_id", "_part").agg(F.transform(F.array_sort(F.collect_list(F.struct("seq", "_name"))), lambda e: e["_name"]).alias("_list"))
+    later = numbered.select(F.col("type_id").alias("_id"), F.col("_part").alias("_later")).distinct()
+    earlier = (lists.join(later, F.col("type_id").eqNullSafe(F.col("_id")) & (F.col("_part") < F.col("_later"))).groupBy("_id", "_later")
+               .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_part", "_list"))), lambda e: e["_list"])).alias("_earlier")))
+    joined = own.join(earlier, F.col("type_id").eqNullSafe(F.col("_id")) & (F.col("_part") == F.col("_later")), "left")
+    names = F.concat(F.coalesce("_earlier", F.slice("_names", 1, 0)), "_names")
+    return joined.select("type_id", "msg_id", "entry", "ts", F.transform(names, lambda e: e["name"]).alias("names"))
 
 
 def type_name_history(spark: SparkSession, base_dir: str) -> DataFrame:

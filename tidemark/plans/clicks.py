@@ -131,7 +131,7 @@ def arrival_window_counts(messages: DataFrame, size: str = "5 seconds") -> DataF
     counts = parsed.groupBy(F.floor(F.col("_arr") / size_ms).alias("_w")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("valid").alias("valid_clicks")
     )
-    return counts.select(F.timestamp_millis(F.col("_w") * size_ms).alias("window_start"), "messages", "valid_clicks")
+    return counts.select(ms_to_ts(F.col("_w") * size_ms).alias("window_start"), "messages", "valid_clicks")
 
 
 def arrival_window_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def per_batch_counts(clicks: DataFrame, batch: str = "5 seconds") -> DataFrame:
     counts = clicks.groupBy(F.floor(F.unix_millis("timestamp") / batch_ms).alias("_b"), "ad_id").agg(
         F.count(F.lit(1)).alias("clicks")
     )
-    return counts.select(F.timestamp_millis(F.col("_b") * batch_ms).alias("batch_start"), "ad_id", "clicks")
+    return counts.select(ms_to_ts(F.col("_b") * batch_ms).alias("batch_start"), "ad_id", "clicks")
 
 
 def clicks_per_arrival_batch(spark: SparkSession, base_dir: str) -> DataFrame:

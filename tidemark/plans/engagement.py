@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import parse_duration_ms, tumbling_aggregate
+from tidemark.operators.windows import ms_to_ts, parse_duration_ms, tumbling_aggregate
 from tidemark.operators.relational import union_all
 
 
@@ -123,9 +123,9 @@ def money_per_window(orders: DataFrame, size: str = "10 seconds") -> DataFrame:
         {"orders": F.count(F.lit(1)), "money": F.sum("money")},
     )
     return agg.select(
-        "user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis("window_end_ms").alias("window_end"),
-        (F.timestamp_millis("window_end_ms") - F.expr("INTERVAL 1 MICROSECOND")).alias("window_rowtime"),
+        "user_id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
+        ms_to_ts(F.col("window_end_ms")).alias("window_end"),
+        (ms_to_ts(F.col("window_end_ms")) - F.expr("INTERVAL 1 MICROSECOND")).alias("window_rowtime"),
         "orders", "money",
     )
 

@@ -24,9 +24,10 @@ from tidemark.functions.envelopes import (
     position_key,
 )
 from tidemark.operators.ordered import running_total
-from tidemark.operators.windows import parse_duration_ms
+from tidemark.operators.windows import ms_to_ts, parse_duration_ms
 from tidemark.schemas import MOVEMENT_FIELDS, POSITION_DIMENSIONS, STOCK_FIELDS, snake
 from tidemark.session import configure, fits_broadcast, fresh_dir, read_table
+from tidemark.sinks import tables
 from tidemark.sources.files import with_file_position
 
 DIMENSION_COLUMNS = [snake(d) for d in POSITION_DIMENSIONS]
@@ -424,16 +425,35 @@ def delta_totals(messages: DataFrame, batch: str = "5 seconds") -> DataFrame:
     The batch result of the micro-batch upsert job: each batch adds its sums
     once, so the final total equals one sum over all items.
     """
-    batch_ms = parse_duration_ms(batch)
     items = explode_items(decode_envelopes(messages, fields=["ownerName", "goodsLocation", "inventoryNumber"]))
     return items.groupBy(
         F.col("item.ownerName").alias("owner_name"), F.col("item.goodsLocation").alias("goods_location")
     ).agg(
         F.sum(F.coalesce(F.col("item.inventoryNumber"), F.lit(0))).alias("realtime_total"),
-        F.count_distinct(F.floor(F.unix_millis("timestamp") / batch_ms)).alias("batches_touched"),
+        F.count_distinct(F.floor(F.unix_millis("timestamp") / parse_duration_ms(batch))).alias("batches_touched"),
     )
 
 
+def delta_bitmaps(messages: DataFrame, batch: str) -> DataFrame:
+    """Summed deltas per owner, location and ``block`` of batches, with the batches that brought items as bits of ``batches``."""
+    items = explode_items(decode_envelopes(messages, fields=["ownerName", "goodsLocation", "inventoryNumber"]))
+    number = F.floor(F.unix_millis("timestamp") / parse_duration_ms(batch))
+    return items.groupBy(
+        F.col("item.ownerName").alias("owner_name"), F.col("item.goodsLocation").alias("goods_location"), F.bitmap_bucket_number(number).alias("block"),
+    ).agg(F.sum(F.coalesce(F.col("item.inventoryNumber"), F.lit(0))).alias("delta"), F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("batches"))
+
+
+def merge_delta_bitmaps(rows: DataFrame) -> DataFrame:
+    """One row per owner, location and block."""
+    return rows.groupBy("owner_name", "goods_location", "block").agg(F.sum("delta").alias("delta"), F.bitmap_or_agg("batches").alias("batches"))
+
+
+def sum_delta_bitmaps(rows: DataFrame) -> DataFrame:
+    """Total delta per owner and location, and the number of distinct batches."""
+    return rows.groupBy("owner_name", "goods_location").agg(
+        F.sum("delta").alias("realtime_total"), F.sum(F.bitmap_count("batches")).alias("batches_touched"))
+
+
 def stock_delta_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running stock totals per owner and goods location, as the replay-safe micro-batch job leaves them."""
     return delta_totals(load_messages(spark, base_dir))
@@ -457,8 +477,8 @@ def first_message_per_window(messages: DataFrame, size: str = "5 seconds") -> Da
         F.floor(F.col("env.timestamp") / size_ms).alias("_w"),
     ).agg(F.count(F.lit(1)).alias("messages"), F.min_by(F.col("env.timestamp"), arrival).alias("first_envelope_ts"))
     return grouped.select(
-        "company_name", F.timestamp_millis(F.col("_w") * size_ms).alias("window_start"),
-        F.timestamp_millis((F.col("_w") + 1) * size_ms).alias("window_end"), "messages", "first_envelope_ts",
+        "company_name", ms_to_ts(F.try_multiply("_w", F.lit(size_ms))).alias("window_start"),
+        ms_to_ts(F.try_multiply(F.col("_w") + 1, F.lit(size_ms))).alias("window_end"), "messages", "first_envelope_ts",
     )
 
 
@@ -478,11 +498,9 @@ FROM e GROUP BY company_name, ets // 5000
 
 # --- offsets ------------------------------------------------------------------------
 
-def saved_offsets(messages: DataFrame, stop_ts: dt.datetime) -> DataFrame:
-    """Next offset per (topic, partition) after a run that read everything before ``stop_ts``."""
-    return messages.where(F.col("timestamp") < F.lit(stop_ts)).groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("next_offset")
-    )
+def next_offsets(messages: DataFrame) -> DataFrame:
+    """Next offset per topic and partition after reading ``messages``."""
+    return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
 def resume_after(messages: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -500,9 +518,14 @@ RESUME_STOP_TS = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def resume_from_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The messages a restarted reader returns after stopping at a fixed broker time."""
-    messages = load_messages(spark, base_dir)
-    return resume_after(messages, saved_offsets(messages, RESUME_STOP_TS))
+    """The messages a restarted reader returns after stopping at a fixed broker time.
+
+    Before the stop, the messages read and the offsets after them are saved in one commit.
+    """
+    messages, path = load_messages(spark, base_dir), fresh_dir(spark, "read-messages")
+    read = messages.where(F.col("timestamp") < F.lit(RESUME_STOP_TS))
+    tables.append_once(spark, path, 0, read.select("topic", "partition", "offset"), next_offsets(read))
+    return resume_after(messages, tables.read_offsets(spark, path))
 
 
 RESUME_FROM_OFFSETS_SQL = """
@@ -652,17 +675,15 @@ def stock_detail_union(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_and_dump_rows(load_messages(spark, base_dir), read_table(spark, base_dir, "stock_dump"))
 
 
-def evolving_appends(spark: SparkSession, messages: DataFrame, path: str, shards: int = 4) -> DataFrame:
+def evolving_appends(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
     """Append inventory detail rows, then movement detail rows, to one table that gains columns.
 
     The first append creates the table with the stock columns; the second adds
     the order-line text and number columns, which read back as NULL for the
-    earlier rows. Each append is spread over ``shards`` files.
+    earlier rows.
     """
-    from tidemark.sinks.tables import append_evolving
-
-    append_evolving(spark, stock_detail(messages), path, shards)
-    return append_evolving(spark, movement_detail(messages), path, shards)
+    tables.append_evolving(spark, stock_detail(messages), path)
+    return tables.append_evolving(spark, movement_detail(messages), path)
 
 
 def evolving_stock_append(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,15 +7,13 @@ sensor holding a large share of all readings is still spread over many tasks.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import previous_row, running_max_before, running_total, sequence_number
+from tidemark.operators.ordered import last_known, previous_row, running_max_before, running_total, sequence_number
 from tidemark.operators.relational import route_rows
-from tidemark.operators.windows import parse_duration_ms, tumbling_aggregate
-from tidemark.session import configure, read_table
+from tidemark.operators.windows import ms_to_ts, parse_duration_ms, tumbling_aggregate
+from tidemark.session import configure, fresh_dir, read_table
 from tidemark.sources.files import with_file_position
 
 CHUNK_MS = 3_600_000
@@ -23,8 +21,6 @@ ARRIVAL_BLOCK_ROWS = 262_144
 # Degrees between consecutive readings that raise a jump alert in the registered job.
 JUMP_THRESHOLD = 1.7
 READING_ORDER = ["ts", "temperature"]
-# Runs of non-falling readings folded together in one pandas call.
-RUNS_PER_GROUP = 2_000
 
 
 def load_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,8 +66,8 @@ def window_average(readings: DataFrame, size: str = "15 seconds") -> DataFrame:
         {"readings": F.count(F.lit(1)), "_sum": F.sum("temperature")},
     )
     return agg.select(
-        "id", F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis("window_end_ms").alias("window_end"), "readings",
+        "id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
+        ms_to_ts(F.col("window_end_ms")).alias("window_end"), "readings",
         (F.col("_sum") / F.col("readings")).alias("avg_temperature"),
     )
 
@@ -175,64 +171,53 @@ WHERE pts IS NOT NULL AND ts - pts <= 3600000 AND abs(temperature - ptemp) > {JU
 """
 
 
-def _fold_rise_runs(pdf: pd.DataFrame, hold_ms: int) -> pd.DataFrame:
-    """Timer fold over whole runs of one sensor (each run ends with the fall that closes it, if any).
-
-    Every run starts with no timer, so a block of whole runs folds correctly
-    on its own; a timer left at the end fires when the table's largest ts
-    reaches it.
-    """
-    pdf = pdf.sort_values(["ts", "temperature"], kind="mergesort")
-    ts = pdf["ts"].to_numpy()
-    kind = pdf["kind"].to_numpy()
-    horizon = int(pdf["horizon"].iloc[0])
-    alerts = []
-    timer = None
-    for t, k in zip(ts, kind):
-        if timer is not None and t >= timer:
-            alerts.append(timer)
-            timer = None
-        if k == "fall":
-            timer = None
-        elif k == "rise" and timer is None:
-            timer = int(t) + hold_ms
-    if timer is not None and horizon >= timer:
-        alerts.append(timer)
-    ids = np.array([str(pdf["id"].iloc[0])] * len(alerts), dtype=object)
-    return pd.DataFrame({"id": ids, "alert_ts": np.array(alerts, dtype=np.int64)})
-
-
 def rise_alerts(readings: DataFrame, hold: str = "1 second") -> DataFrame:
     """Alerts when a sensor's temperature keeps rising for ``hold`` without any fall.
 
     A rise arms a timer at ts + hold (if none is armed), a fall cancels it, an
     equal reading changes nothing; a timer fires before the first reading at
     or after its time, or at the end when the table's largest ts reaches it.
-    Falls cut each sensor's readings into runs that share no timer, so blocks
-    of whole runs are independent groups: each block is folded by a pandas
-    function (``applyInPandas``), and a busy sensor spreads over many blocks.
+
+    Falls cut each sensor's readings into runs. In a run, the first rise arms a timer,
+    and so does the first rise at or after the end of each timer. Which rises these
+    are is found by following links from rise to rise, twice as far in each round, so
+    a run of any length is spread over tasks.
     """
     hold_ms = parse_duration_ms(hold)
-    data = present(readings)
     horizon = readings.agg(F.max("ts")).first()[0]
-    with_prev = previous_row(data, ["id"], READING_ORDER, ["temperature"], _hour_chunk())
-    kind = (
-        F.when(~F.col("prev_exists"), F.lit("first"))
-        .when(F.col("temperature") > F.col("prev_temperature"), F.lit("rise"))
-        .when(F.col("temperature") < F.col("prev_temperature"), F.lit("fall"))
-        .otherwise(F.lit("equal"))
-    )
-    marked = with_prev.withColumn("kind", kind).withColumn("_fall", (F.col("kind") == "fall").cast("long"))
-    # A run starts after each fall; the fall itself closes the previous run.
-    runs = running_total(marked, ["id"], READING_ORDER, "_fall", _hour_chunk(), out="_falls_upto")
-    runs = runs.withColumn("run", F.col("_falls_upto") - F.col("_fall"))
-    grouped = runs.select(
-        "id", F.floor(F.col("run") / RUNS_PER_GROUP).alias("run_block"), "ts", "temperature", "kind",
-        F.lit(horizon).cast("long").alias("horizon"),
-    )
-    return grouped.groupBy("id", "run_block").applyInPandas(
-        lambda pdf: _fold_rise_runs(pdf, hold_ms), schema="id string, alert_ts long"
-    )
+    steps = previous_row(present(readings), ["id"], READING_ORDER, ["temperature"], _hour_chunk())
+    rise, fall = F.col("temperature") > F.col("prev_temperature"), F.col("temperature") < F.col("prev_temperature")
+    marked = steps.withColumns({"_rise": F.coalesce(rise, F.lit(False)), "_fall": F.coalesce(fall, F.lit(False)).cast("long")})
+    # The fall that ends a run belongs to it.
+    runs = running_total(marked, ["id"], READING_ORDER, "_fall", _hour_chunk(), out="_falls").withColumn("run", F.col("_falls") - F.col("_fall"))
+    spans = runs.groupBy("id", "run").agg(F.max("ts").alias("last"), F.max("_fall").alias("ended"), F.min(F.when(F.col("_rise"), F.col("ts"))).alias("first"))
+    end = F.when(F.col("ended") == 1, F.col("last")).otherwise(F.lit(horizon).cast("long"))
+    # Only rises whose timer goes off in time matter: each gives an alert if it arms one.
+    rises = runs.where("_rise").select("id", "run", "ts").distinct().join(spans.select("id", "run", "first", end.alias("end")), ["id", "run"]).where(
+        F.coalesce(F.try_subtract("end", "ts") >= hold_ms, F.lit(True)))
+    written = fresh_dir(readings.sparkSession, "rises")
+    _next_rises(rises, hold_ms).write.parquet(written)
+    links = readings.sparkSession.read.parquet(written)
+    armed = links.where("ts = first").select("id", "run", "ts")
+    while True:
+        further = armed.join(links, ["id", "run", "ts"]).where("next is not null").select("id", "run", F.col("next").alias("ts"))
+        if further.isEmpty():
+            return armed.select("id", (F.col("ts") + hold_ms).alias("alert_ts"))
+        armed_path, links_path = (fresh_dir(readings.sparkSession, name) for name in ("armed", "links"))
+        armed.unionByName(further).write.parquet(armed_path)
+        ahead = links.select("id", "run", F.col("ts").alias("next"), F.col("next").alias("_next"))
+        links.join(ahead, ["id", "run", "next"]).where("_next is not null").select("id", "run", "ts", F.col("_next").alias("next")).write.parquet(links_path)
+        armed, links = readings.sparkSession.read.parquet(armed_path), readings.sparkSession.read.parquet(links_path)
+
+
+def _next_rises(rises: DataFrame, hold_ms: int) -> DataFrame:
+    """``rises`` with the first one of the same run that is at least ``hold_ms`` later as ``next``, or NULL."""
+    # Seen backwards in time, that is the last rise known when the search begins. A rise at that very time counts.
+    back = F.bitwise_not("ts")
+    seen = rises.select("id", "run", back.alias("back"), F.col("ts").alias("known"), F.lit(False).alias("asks"), F.lit(None).cast("long").alias("ts"), "first")
+    asked = rises.select("id", "run", F.bitwise_not(F.col("ts") + hold_ms).alias("back"), F.lit(None).cast("long").alias("known"), F.lit(True).alias("asks"), "ts", "first")
+    found = last_known(seen.unionByName(asked), ["id", "run"], ["back", "asks"], "known", F.floor(F.col("back") / CHUNK_MS), out="next")
+    return found.where("asks").select("id", "run", "ts", "first", "next")
 
 
 def temperature_rise_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,22 +227,21 @@ def temperature_rise_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- gates ---------------------------------------------------------------------------------
 
-def gated(readings: DataFrame, controls: DataFrame, bucket_ms: int = CHUNK_MS) -> DataFrame:
+def gated(readings: DataFrame, controls: DataFrame) -> DataFrame:
     """Readings whose sensor has a control covering their ts: ``[c.ts, c.ts + duration)``.
 
-    Controls are copied into every time bucket their interval touches, so the
-    semi-join key is (id, bucket) and a busy sensor is spread over buckets.
-    Overlapping controls simply both match (the gate stays open until the
-    latest deadline). Repeated readings are kept.
+    Each control leaves an opening and a closing mark among its sensor's readings, so
+    the running sum of marks is the number of open gates. A control of any length is
+    two marks; one that ends after the last possible time never closes. Repeated
+    readings are kept.
     """
-    spans = controls.where(F.col("duration_ms") > 0).select(
-        F.col("id").alias("c_id"), F.col("ts").alias("c_start"), (F.col("ts") + F.col("duration_ms")).alias("c_end"),
-    ).withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("c_start") / bucket_ms), F.floor((F.col("c_end") - 1) / bucket_ms)))
-    )
-    r = readings.withColumn("bucket", F.floor(F.col("ts") / bucket_ms))
-    cond = (r["id"] == spans["c_id"]) & (r["bucket"] == spans["bucket"]) & (r["ts"] >= spans["c_start"]) & (r["ts"] < spans["c_end"])
-    return r.join(spans, cond, "left_semi").select("id", "ts", "temperature")
+    spans = controls.where(F.col("duration_ms") > 0)
+    opened = spans.select("id", "ts", F.lit(1).cast("long").alias("mark"))
+    closed = spans.select("id", F.try_add("ts", "duration_ms").alias("ts"), F.lit(-1).cast("long").alias("mark")).where("ts is not null")
+    marks = opened.unionByName(closed).groupBy("id", "ts").agg(F.sum("mark").alias("mark")).withColumn("is_reading", F.lit(False))
+    rows = readings.select("id", "ts", "temperature", F.lit(0).cast("long").alias("mark"), F.lit(True).alias("is_reading"))
+    swept = running_total(rows.unionByName(marks, allowMissingColumns=True), ["id"], ["ts", "is_reading", "temperature"], "mark", _hour_chunk(), out="open")
+    return swept.where("is_reading and open > 0").select("id", "ts", "temperature")
 
 
 def gated_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,7 +320,7 @@ def counts_with_lateness(
     updates = late.join(on_time, ["id", "end"], "left").select(
         "id", "end", (F.coalesce("count", F.lit(0)) + F.col("n")).alias("count"),
         F.when(F.col("count").isNull() & (F.col("n") == 1), "first").otherwise("update").alias("kind"))
-    return firsts.unionByName(updates).select("id", F.timestamp_millis("end").alias("window_end"), "count", "kind")
+    return firsts.unionByName(updates).select("id", ms_to_ts(F.col("end")).alias("window_end"), "count", "kind")
 
 
 def window_count_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Writers: files, catalog partitions, topics, key-value and search-index layouts, upserts with a batch ledger."""
+"""Writers: files, catalog partitions, topics, key-value and search-index layouts, upserts with a commit log."""

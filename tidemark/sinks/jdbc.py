@@ -10,7 +10,7 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     """Append rows to ``table`` in batched inserts of ``batch_size`` rows.
 
     ``connections`` caps the number of parallel writers (partitions are
-    coalesced to it). Inside ``foreachBatch`` combine with a batch ledger
+    coalesced to it). Inside ``foreachBatch`` combine with a commit log
     (:mod:`tidemark.sinks.tables`) to skip replayed micro-batches.
     """
     out = df.coalesce(connections) if connections else df

@@ -3,7 +3,7 @@
 Each function takes a streaming DataFrame (file replay in tests, Kafka in
 production) and returns either a streaming DataFrame to start with
 :func:`tidemark.streaming.runner.run_stream`, or a ``foreachBatch`` function
-whose writes are replay-safe (a batch id already in a table's ledger is
+whose writes are replay-safe (a batch id already in a table's commit log is
 skipped).
 """
 
@@ -20,7 +20,7 @@ from tidemark.functions.text import strip
 from tidemark.operators.relational import top_n_per_group, word_count
 from tidemark.plans.clicks import blacklist_set_members
 from tidemark.plans.engagement import push_funnel
-from tidemark.plans.inventory import DIMENSION_COLUMNS, keyed_positions
+from tidemark.plans.inventory import DIMENSION_COLUMNS, delta_bitmaps, keyed_positions, merge_delta_bitmaps, next_offsets, sum_delta_bitmaps
 from tidemark.schemas import POSITION_DIMENSIONS
 from tidemark.sinks import tables
 
@@ -64,7 +64,7 @@ def upsert_positions(spark: SparkSession, path: str) -> BatchFn:
 
     Update mode delivers the cumulative stream sum of each changed position,
     so ``realtime = baseline + stream sum`` is recomputed from the stored
-    baseline and a replayed batch writes the same values; the ledger skips it.
+    baseline and a replayed batch writes the same values; the commit log skips it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         def build(current: DataFrame | None) -> DataFrame:
@@ -83,13 +83,14 @@ def upsert_positions(spark: SparkSession, path: str) -> BatchFn:
                 F.current_timestamp().alias("update_time"),
             )
             return tables.upsert(rows, current, ["position_key"])
-        tables.apply_once(spark, path, batch_id, build)
+        tables.merge_once(spark, path, batch_id, keyed_positions(batch), ["position_key"], build)
     return write
 
 
 def seed_position_table(spark: SparkSession, store: DataFrame, path: str) -> None:
     """Initial version of the position table: the stored rows with their MD5 keys."""
-    tables.commit(spark, path, -1, keyed_positions(store))
+    rows = keyed_positions(store)
+    tables.merge_once(spark, path, -1, rows, ["position_key"], lambda current: rows)
 
 
 # --- clicks -----------------------------------------------------------------------------------
@@ -103,7 +104,7 @@ def running_ad_clicks(messages: DataFrame) -> DataFrame:
 def publish_totals(spark: SparkSession, path: str, view: str, keys: list[str]) -> BatchFn:
     """foreachBatch: upsert changed totals into the table at ``path`` and expose it as temp view ``view``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.apply_once(spark, path, batch_id, lambda current: tables.upsert(batch, current, keys))
+        tables.merge_once(spark, path, batch_id, batch, keys, lambda current: tables.upsert(batch, current, keys))
         tables.read_current(spark, path).createOrReplaceTempView(view)
     return write
 
@@ -114,20 +115,22 @@ def blacklist_and_counts(spark: SparkSession, root: str, threshold: int, keep_da
     Per batch: drop clicks of (day, user) blacklisted by an earlier batch; add
     the kept clicks to the ad counts and to the per-(day, user, ad) totals;
     list pairs whose total reaches ``threshold``. Each table has its own
-    ledger, and the blacklist is read as of the previous batch, so a replay
+    commit log, and the blacklist is read as of the previous batch, so a replay
     recomputes exactly the same rows. Totals and blacklists of days more than
-    ``keep_days`` before the latest are dropped.
+    ``keep_days`` before the broker time of the batch are dropped, so a click with
+    a wrong date costs nothing.
 
     Key-value stores load two more tables: ``count_fields``, hash fields with the
     counts that the batch changed, and ``blacklist_members``, one set per day.
     """
     counts_path, pairs_path, black_path = f"{root}/ad_counts", f"{root}/pair_totals", f"{root}/blacklist"
 
-    def recent(rows: DataFrame) -> DataFrame:
-        latest = F.broadcast(rows.agg(F.max("day").alias("_latest")))  # one row
-        return rows.join(latest, F.col("day") >= F.date_sub("_latest", keep_days)).drop("_latest")
-
     def write(batch: DataFrame, batch_id: int) -> None:
+        today = batch.agg(F.max(F.to_date("timestamp"))).first()[0]
+
+        def recent(rows: DataFrame) -> DataFrame:
+            return rows if today is None else rows.where(F.col("day") >= F.date_sub(F.lit(today), keep_days))
+
         clicks = valid_clicks(batch).persist()
         black = tables.read_current(spark, black_path)
         kept = clicks
@@ -135,21 +138,21 @@ def blacklist_and_counts(spark: SparkSession, root: str, threshold: int, keep_da
             earlier = black.where(F.col("since_batch") < batch_id).select("day", "user_id")
             kept = clicks.join(earlier, ["day", "user_id"], "left_anti")
         ad_batch = kept.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-        tables.apply_once(spark, counts_path, batch_id,
-                          lambda cur: tables.add_to_totals(ad_batch, cur, ["day", "area", "city", "ad_id"], "clicks"))
+        ad_keys, pair_keys = ["day", "area", "city", "ad_id"], ["day", "user_id", "ad_id"]
+        tables.merge_once(spark, counts_path, batch_id, ad_batch, ad_keys, lambda cur: tables.add_to_totals(ad_batch, cur, ad_keys, "clicks"))
         pair_batch = kept.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-        tables.apply_once(spark, pairs_path, batch_id,
-                          lambda cur: recent(tables.add_to_totals(pair_batch, cur, ["day", "user_id", "ad_id"], "clicks")))
+        tables.merge_once(spark, pairs_path, batch_id, pair_batch, pair_keys, lambda cur: recent(tables.add_to_totals(pair_batch, cur, pair_keys, "clicks")))
 
         def extend(cur: DataFrame | None) -> DataFrame:
-            reached = tables.read_current(spark, pairs_path).where(F.col("clicks") >= threshold).select("day", "user_id").distinct()
+            reached = recent(tables.read_current(spark, pairs_path)).where(F.col("clicks") >= threshold).select("day", "user_id").distinct()
             new = reached.withColumn("since_batch", F.lit(batch_id).cast("long"))
             if cur is None:
                 return new
             return recent(cur.unionByName(new.join(cur.select("day", "user_id"), ["day", "user_id"], "left_anti")))
         tables.apply_once(spark, black_path, batch_id, extend)
         changed = tables.read_current(spark, counts_path).join(ad_batch.drop("clicks"), ["day", "area", "city", "ad_id"], "left_semi")
-        tables.apply_once(spark, f"{root}/count_fields", batch_id, lambda cur: tables.upsert(ad_count_fields(changed), cur, ["key", "field"]))
+        fields = ad_count_fields(changed)
+        tables.merge_once(spark, f"{root}/count_fields", batch_id, fields, ["key", "field"], lambda cur: tables.upsert(fields, cur, ["key", "field"]))
         tables.apply_once(spark, f"{root}/blacklist_members", batch_id,
                           lambda cur: blacklist_set_members(tables.read_current(spark, black_path)))
         clicks.unpersist()
@@ -215,9 +218,9 @@ def add_push_counts(spark: SparkSession, root: str) -> BatchFn:
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = push_funnel(batch)
         keys = [c for c in counts.columns if c != "events"]
-        tables.apply_once(spark, f"{root}/counters", batch_id, lambda cur: tables.add_to_totals(counts, cur, keys, "events"))
+        tables.merge_once(spark, f"{root}/counters", batch_id, counts, keys, lambda cur: tables.add_to_totals(counts, cur, keys, "events"))
         pairs = counts.where("grain = 'task_subset'").select("task_id", "subset_id").distinct()
-        tables.apply_once(spark, f"{root}/task_subsets", batch_id, lambda cur: tables.upsert(pairs, cur, ["task_id", "subset_id"]))
+        tables.merge_once(spark, f"{root}/task_subsets", batch_id, pairs, ["task_id", "subset_id"], lambda cur: tables.upsert(pairs, cur, ["task_id", "subset_id"]))
     return write
 
 
@@ -249,23 +252,31 @@ def stream_interval_join(behavior_left: DataFrame, behavior_right: DataFrame, up
     return carts.join(buys, cond).select("user_id", "item_id", "cart_ts", "buy_ts")
 
 
-def delta_totals_batch(spark: SparkSession, path: str) -> BatchFn:
+def delta_totals_batch(spark: SparkSession, path: str, batch: str = "5 seconds") -> BatchFn:
     """foreachBatch: add each micro-batch's summed deltas per (owner, location) to stored totals, once.
 
-    ``batches_touched`` counts micro-batches, so it depends on the trigger.
+    A ``batch`` is a span of broker time, whatever the trigger. The table keeps a row per
+    owner, location and block of such spans, with a bitmap of those that brought
+    items; :func:`read_delta_totals` adds them up.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        items = explode_items(decode_envelopes(batch, fields=["ownerName", "goodsLocation", "inventoryNumber"]))
-        sums = items.groupBy(F.col("item.ownerName").alias("owner_name"), F.col("item.goodsLocation").alias("goods_location")).agg(
-            F.sum(F.coalesce(F.col("item.inventoryNumber"), F.lit(0))).alias("realtime_total"),
-            F.lit(1).cast("long").alias("batches_touched"))
+    def write(messages: DataFrame, batch_id: int) -> None:
+        sums = delta_bitmaps(messages, batch)
+        tables.merge_once(spark, path, batch_id, sums, ["owner_name", "goods_location"],
+                          lambda cur: sums if cur is None else merge_delta_bitmaps(cur.unionByName(sums)))
+    return write
 
-        def build(cur: DataFrame | None) -> DataFrame:
-            if cur is None:
-                return sums
-            both = cur.unionByName(sums)
-            keys = ["owner_name", "goods_location"]
-            return both.groupBy(*keys).agg(F.sum("realtime_total").alias("realtime_total"),
-                                           F.sum("batches_touched").alias("batches_touched"))
-        tables.apply_once(spark, path, batch_id, build)
+
+def read_delta_totals(spark: SparkSession, path: str) -> DataFrame | None:
+    """Totals per owner and location, and the number of 5-second batches that touched them."""
+    rows = tables.read_current(spark, path)
+    return None if rows is None else sum_delta_bitmaps(rows)
+
+
+def load_with_offsets(spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame]) -> BatchFn:
+    """foreachBatch: append ``build(messages)`` and the offsets after these messages in one commit.
+
+    A reader without Spark's checkpoint goes on from them with :func:`tidemark.plans.inventory.resume_after`.
+    """
+    def write(messages: DataFrame, batch_id: int) -> None:
+        tables.append_once(spark, path, batch_id, build(messages), next_offsets(messages))
     return write
