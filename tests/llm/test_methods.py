@@ -230,3 +230,27 @@ def test_nearest_against_brute_force(spark, monkeypatch):
         order = [int(j) for j in np.lexsort((np.arange(900), -scores)) if j != i][:7]
         want += [(i, rank + 1, j, int(scores[j])) for rank, j in enumerate(order)]
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == want
+
+
+def test_products_of_large_numbers_and_repeated_queries(spark):
+    rng = random.Random(12)
+    vectors = [[float(rng.randrange(-1 << 30, 1 << 30)) for _ in range(3)] for _ in range(60)]
+    vectors += [[x + (i == 0) for i, x in enumerate(v)] for v in vectors[:20]]  # scores that differ in their last digits
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<double>")
+    asked = table.where("vec_id < 5")
+    got = [tuple(r) for r in nearest.top_products(table, asked.unionByName(asked), k=6).collect()]
+    want = []
+    for q in range(5):
+        scores = sorted((-sum(int(a) * int(b) for a, b in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)[:6]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(got) == want
+
+
+def test_null_characters_do_not_split_blocks():
+    assert sitetree.main_text("<p>one\0two</p><p>three</p>", set()) == "one\0two\nthree"
+
+
+def test_every_language_is_learned(spark):
+    rows = [(f"{chr(0x4E00 + i)}{chr(0x4E00 + i)} {k}", f"l{i}") for i in range(450) for k in range(2)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), per_language=2)
+    assert len(model.languages) == 450

@@ -106,23 +106,21 @@ def predict(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.n
     return best, belief[np.arange(len(best)), best], lead
 
 
-def train(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 400,
-          languages_limit: int = 400) -> Model | None:
-    """Fit on at most ``per_language`` rows of each of the ``languages_limit`` most frequent languages.
+def train(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 400) -> Model | None:
+    """Fit on at most ``per_language`` rows of every language.
 
     The sample is drawn by a hash of the text, so it is the same in every run.
     Null languages and empty texts are left out. None if nothing is left.
     """
     known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(language, text)
-    counts = {r[0]: r[1] for r in known.groupBy(language).count().orderBy(F.desc("count"), language)
-              .limit(languages_limit).collect()}
+    counts = {r[0]: r[1] for r in known.groupBy(language).count().orderBy(F.desc("count"), language).collect()}
     if not counts:
         return None
     # The share keeps about twice the rows wanted; the exact number is cut below.
     share = F.element_at(F.create_map(*(F.lit(x) for name, n in counts.items()
                                         for x in (name, min(1.0, 2 * per_language / n + 20 / n)))), F.col(language))
     place = (F.xxhash64(text) % 1_000_000 + 1_000_000) % 1_000_000 / 1_000_000
-    rows = known.where(F.col(language).isin(*counts) & (place < share)).distinct().collect()
+    rows = known.where(place < share).distinct().collect()
     by_name: dict[str, list[str]] = {}
     for name, content in sorted(rows, key=lambda row: (crc32(row[1].encode()), row)):
         by_name.setdefault(name, []).append(content)

@@ -35,8 +35,11 @@ class Tree(NamedTuple):
     radii: np.ndarray  # covering radius of each page
 
 
-def build_tree(ids: np.ndarray, vectors: np.ndarray, page: int = PAGE) -> Tree:
-    """Split the vectors by nearness to two far apart ones until each part fits a page."""
+def build_tree(ids: np.ndarray, vectors: np.ndarray, page: int = PAGE, whole: bool = False) -> Tree:
+    """Split the vectors by nearness to two far apart ones until each part fits a page.
+
+    With ``whole`` they are kept as integers, for products that a double cannot hold.
+    """
     parts, pages = [np.lexsort((ids,))], []
     while parts:
         part = parts.pop()
@@ -52,7 +55,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, page: int = PAGE) -> Tree:
         order = np.argsort(own @ (a - b), kind="stable")  # halves, so that equal vectors split too
         parts += [part[order[:len(part) // 2]], part[order[len(part) // 2:]]]
     rows = np.concatenate([p[0] for p in pages])
-    return Tree(ids[rows], vectors[rows], np.concatenate([p[2] for p in pages]), np.cumsum([0] + [len(p[0]) for p in pages]),
+    return Tree(ids[rows], vectors[rows].astype(np.int64) if whole else vectors[rows], np.concatenate([p[2] for p in pages]), np.cumsum([0] + [len(p[0]) for p in pages]),
                 np.stack([p[1] for p in pages]), np.array([p[2][-1] for p in pages]))
 
 
@@ -63,7 +66,8 @@ def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> tuple
     at_route = tree.routes @ query
     # A vector at distance d from its routing vector differs from it by |query| * d at most.
     reach = at_route + length * tree.radii + slack
-    ids, scores, worst = np.zeros(0, np.int64), np.zeros(0), -np.inf
+    own = query.astype(tree.vectors.dtype)
+    ids, scores, worst = np.zeros(0, np.int64), np.zeros(0, tree.vectors.dtype), -np.inf
     for page in np.argsort(-reach, kind="stable"):
         if reach[page] < worst:
             break
@@ -71,7 +75,7 @@ def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> tuple
         # Vectors lie in order of distance: those too near the routing vector to reach the worst result come first.
         if worst > -np.inf and length > 0:
             low += np.searchsorted(tree.distances[low:high], (worst - at_route[page] - slack) / length)
-        found = tree.vectors[low:high] @ query
+        found = tree.vectors[low:high] @ own
         good = (found >= worst) & (tree.ids[low:high] != query_id)
         if good.any():
             ids, scores = np.concatenate([ids, tree.ids[low:high][good]]), np.concatenate([scores, found[good]])
@@ -88,8 +92,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str =
     double). Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``; a row is no
     result for the query with its own key, ties go to the smaller key, and a query
     gets fewer than ``k`` rows only if there are no more. Vectors of unequal length
-    are compared as if the shorter ended in zeros. Either table may be empty.
+    are compared as if the shorter ended in zeros. A query that comes repeatedly is
+    searched once; repeated candidates are results of their own. Scores must fit a
+    long. Either table may be empty.
     """
+    queries = queries.dropDuplicates([key])
     # Every tree meets every block of queries, which is the search asked for; only the k best per tree go on.
     trees = max(1, -(-vectors.count() // TREE))
     blocks = max(1, -(-queries.count() // QUERIES))
@@ -106,8 +113,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str =
         found = []
         if len(candidates) and len(asked):
             width = max(candidates[vector].map(len).max(), asked[vector].map(len).max(), 1)
-            tree = build_tree(candidates[key].to_numpy(), rows(candidates[vector], width))
-            for query_id, query in zip(asked[key], rows(asked[vector], width)):
+            vectors, queries = rows(candidates[vector], width), rows(asked[vector], width)
+            tree = build_tree(candidates[key].to_numpy(), vectors, whole=width * np.abs(vectors).max() * np.abs(queries).max() >= 1 << 53)
+            for query_id, query in zip(asked[key], queries):
                 ids, scores = search(tree, query_id, query, k)
                 found.append(pd.DataFrame({"query_id": query_id, key: ids, "score": scores.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], key: [], "score": []}).astype("int64")

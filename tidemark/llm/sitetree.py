@@ -45,7 +45,6 @@ HEADER = {"header", "masthead"}
 CONTAINERS = set("center details div dl figure ol section table ul".split())
 
 
-END = "\0"  # pages cannot hold this character
 STYLES = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64()), ("form", pa.int64())]))
 
 
@@ -58,8 +57,8 @@ class Element(NamedTuple):
     tag: str
 
 
-def parse(page: str) -> tuple[list[Element], list[int], list[tuple[int, str]]]:
-    """Elements, where each ends, and the text parts as (element, text); END as text ends a block."""
+def parse(page: str) -> tuple[list[Element], list[int], list[tuple[int, str | None]]]:
+    """Elements, where each ends, and the text parts as (element, text); None as text ends a block."""
     elements = [Element("", -1, 0, False, False, "")]
     ends, parts, stack, at = [len(page)], [], [0], 0
 
@@ -76,7 +75,7 @@ def parse(page: str) -> tuple[list[Element], list[int], list[tuple[int, str]]]:
             continue
         tag = token[3].lower()
         if tag not in INLINE:
-            parts.append((0, END))
+            parts.append((0, None))
         elif tag in ("br", "td", "th"):
             parts.append((stack[-1], " "))
         if token[2]:
@@ -126,8 +125,13 @@ def main_text(page: str, low: set[str]) -> str:
     """Blocks of the page outside removed branches, one per line."""
     elements, ends, parts = parse(page)
     gone = removed(elements, ends, low)
-    kept = "".join([text for element, text in parts if not gone[element]])
-    return "\n".join(text for block in kept.split(END) if (text := " ".join(html.unescape(block).split())))
+    blocks: list[list[str]] = [[]]
+    for element, text in parts:
+        if text is None:
+            blocks.append([])
+        elif not gone[element]:
+            blocks[-1].append(text)
+    return "\n".join(text for block in blocks if block and (text := " ".join(html.unescape("".join(block)).split())))
 
 
 def styles(page: str) -> dict[str, tuple[int, int]]:
