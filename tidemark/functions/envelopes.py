@@ -72,6 +72,15 @@ def decode_envelopes(messages: DataFrame, fields: list[str] | None = None, value
     return d.withColumns({"ok": ok, "good": good, "reason": reason}).drop("_v")
 
 
+def keep_decoded(rows: DataFrame, condition: Column | str, *columns: Column | str) -> DataFrame:
+    """``columns`` of the rows that meet ``condition``, for rows whose JSON was parsed in this query.
+
+    A filter would be pushed below the parsing and parse every text again.
+    """
+    condition = F.col(condition) if isinstance(condition, str) else condition
+    return rows.select(F.explode(F.when(condition, F.array(F.struct(*columns)))).alias("_row")).select("_row.*")
+
+
 def explode_items(decoded: DataFrame, business: str | None = None) -> DataFrame:
     """One row per item of each good envelope, with ``item_index`` and the envelope fields.
 
@@ -80,11 +89,9 @@ def explode_items(decoded: DataFrame, business: str | None = None) -> DataFrame:
     them) rather than by a filter: a filter on ``good`` would be pushed below
     the projection and decode every item list a second time.
     """
-    d = decoded
-    if business is not None:
-        d = d.where(F.col("env.businessName") == business)
-    return d.select(
-        "*", F.posexplode(F.when(F.col("good"), F.col("items"))).alias("item_index", "item")
+    wanted = F.col("good") if business is None else F.col("good") & (F.col("env.businessName") == business)
+    return decoded.select(
+        "*", F.posexplode(F.when(wanted, F.col("items"))).alias("item_index", "item")
     ).drop("items")
 
 

@@ -19,6 +19,8 @@ from tidemark.functions.envelopes import (
     envelope_columns,
     explode_items,
     item_columns,
+    keep_decoded,
+    one_json,
     parse_hits,
     position_dimension_columns,
     position_key,
@@ -67,9 +69,7 @@ def decode_stock_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejects(messages: DataFrame) -> DataFrame:
     """Bad messages with their raw text and reason ('empty', 'malformed', 'no_items')."""
     d = decode_envelopes(messages, fields=["inventoryNumber"])
-    return d.where(~F.col("good")).select(
-        "topic", "partition", "offset", F.col("value").cast("string").alias("raw_value"), "reason"
-    )
+    return keep_decoded(d, ~F.col("good"), "topic", "partition", "offset", F.col("value").cast("string").alias("raw_value"), "reason")
 
 
 def quarantine_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,7 +372,7 @@ def reconcile(items: DataFrame, dump: DataFrame) -> DataFrame:
 
     Repeated export lines count once. Both sides meet in one grouping, where NULL equals NULL.
     """
-    hits = parse_hits(dump.select("line").distinct(), POSITION_DIMENSIONS + ["inventoryNumber"]).where("is_hit")
+    hits = keep_decoded(parse_hits(dump.select("line").distinct(), POSITION_DIMENSIONS + ["inventoryNumber"]), "is_hit", "hit", "source")
     exported = hits.select(*position_dimension_columns("source."), F.coalesce("source.inventoryNumber", F.lit(0)).alias("export_number"))
     both = items.select(*DIMENSION_COLUMNS, F.col("delta").alias("topic_number")).unionByName(exported, allowMissingColumns=True)
     sums = both.groupBy(*DIMENSION_COLUMNS).agg(
@@ -470,7 +470,7 @@ FROM items GROUP BY 1, 2
 def first_message_per_window(messages: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Per company and envelope-time window: good messages and the envelope time of the first to arrive."""
     size_ms = parse_duration_ms(size)
-    good = decode_envelopes(messages, fields=["inventoryNumber"]).where("good")
+    good = keep_decoded(decode_envelopes(messages, fields=["inventoryNumber"]), "good", "env", "timestamp", "partition", "offset")
     arrival = F.struct("timestamp", "partition", "offset")
     grouped = good.groupBy(
         F.col("env.companyName").alias("company_name"),
@@ -553,7 +553,7 @@ def last_per_key(df: DataFrame, keys: list, order: str = "row_no") -> DataFrame:
 
 def backfill_stock_rows(dump: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Stock detail rows from an index export: last hit per ``_source.id``, constant envelope."""
-    hits = parse_hits(dump, STOCK_FIELDS, extra_source={"id": "string"}).where("is_hit")
+    hits = keep_decoded(parse_hits(dump, STOCK_FIELDS, extra_source={"id": "string"}), "is_hit", "row_no", "hit", "source")
     rows = hits.select("row_no", F.col("source.id").alias("id"), *[F.col(f"source.{f}").alias(snake(f)) for f in STOCK_FIELDS])
     latest = last_per_key(rows, ["id"]).drop("row_no")
     shaped = latest.withColumns({
@@ -564,7 +564,7 @@ def backfill_stock_rows(dump: DataFrame, load_ts: dt.datetime) -> DataFrame:
 
 def rejected_lines(dump: DataFrame) -> DataFrame:
     """Export lines that are no hits, with their positions."""
-    return parse_hits(dump, ["inventoryNumber"]).where(~F.col("is_hit")).select("row_no", "line")
+    return keep_decoded(parse_hits(dump, ["inventoryNumber"]), ~F.col("is_hit"), "row_no", "line")
 
 
 def stock_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -583,7 +583,7 @@ def stock_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_movement_rows(dump: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Movement detail rows from an order-line export: last hit per ``_id``, which becomes the row id."""
     fields = [f for f in MOVEMENT_FIELDS if f != "id"]
-    hits = parse_hits(dump, fields).where("is_hit")
+    hits = keep_decoded(parse_hits(dump, fields), "is_hit", "row_no", "hit", "source")
     rows = hits.select("row_no", F.col("hit._id").alias("id"), *[F.col(f"source.{f}").alias(snake(f)) for f in fields])
     latest = last_per_key(rows, ["id"]).drop("row_no")
     shaped = latest.withColumns({
@@ -607,15 +607,16 @@ def movement_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_documents(dump: DataFrame) -> DataFrame:
     """Search documents: ``_source`` without NULL fields, indexed by (``_index``, ``_source.id``); last line wins."""
-    d = dump.withColumn("_v", F.try_parse_json(F.col("line")))
+    d = dump.withColumn("_v", one_json(F.col("line")))
     src = F.expr("try_variant_get(_v, '$._source', 'map<string,variant>')")
     d = d.select(
         "row_no", F.expr("try_variant_get(_v, '$._index', 'string')").alias("index_name"),
         F.expr("try_variant_get(_v, '$._source.id', 'string')").alias("doc_id"),
         F.expr("try_variant_get(_v, '$', 'map<string,variant>')").isNotNull().alias("_obj"),
         F.map_filter(src, lambda k, x: ~F.is_variant_null(x)).alias("_fields"),
-    ).where(F.col("_obj") & F.col("_fields").isNotNull() & F.col("doc_id").isNotNull())
-    latest = last_per_key(d, ["index_name", "doc_id"])
+    )
+    whole = F.col("_obj") & F.col("_fields").isNotNull() & F.col("doc_id").isNotNull()
+    latest = last_per_key(keep_decoded(d, whole, "row_no", "index_name", "doc_id", "_fields"), ["index_name", "doc_id"])
     return latest.where(F.size("_fields") > 0).select(
         "index_name", "doc_id", F.to_json("_fields").alias("doc"), F.size("_fields").cast("int").alias("field_count")
     )
@@ -638,10 +639,11 @@ def index_stock_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dump_fields(dump: DataFrame) -> DataFrame:
     """Nested fields of each hit by path, with defaults for missing values."""
-    d = dump.withColumn("_v", F.try_parse_json(F.col("line")))
+    d = dump.withColumn("_v", one_json(F.col("line")))
     q = F.expr("try_variant_get(_v, '$._source.quantity')")
     first_key = F.get(F.map_keys(F.from_json(F.col("line"), "struct<_source:map<string,string>>")["_source"]), 0)
-    return d.where(F.expr("try_variant_get(_v, '$', 'map<string,variant>')").isNotNull()).select(
+    return keep_decoded(
+        d, F.expr("try_variant_get(_v, '$', 'map<string,variant>')").isNotNull(),
         F.expr("try_variant_get(_v, '$._id', 'string')").alias("hit_id"),
         F.expr("try_variant_get(_v, '$._source.id', 'string')").alias("source_id"),
         F.expr("try_variant_get(_v, '$._source.inventoryOrganizationId', 'string')").alias("org_id"),
@@ -663,7 +665,7 @@ def topic_and_dump_rows(messages: DataFrame, dump: DataFrame) -> DataFrame:
     topic = explode_items(decode_envelopes(messages, fields=fields), "inventory").select(
         F.lit("topic").alias("origin"), *item_columns(fields)
     )
-    hits = parse_hits(dump, fields).where("is_hit").select(
+    hits = keep_decoded(parse_hits(dump, fields), "is_hit", "source").select(
         F.lit("dump").alias("origin"), *[F.col(f"source.{f}").alias(snake(f)) for f in fields]
     )
     return topic.unionByName(hits)
