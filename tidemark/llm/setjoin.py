@@ -253,16 +253,20 @@ def sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def likely_members(rows: pa.Table, percent: int) -> pa.Table:
-    """The ``rows`` of two blocks that share enough ``lists`` with a row of another group on the other side."""
+    """The ``rows`` of two blocks that share enough ``lists`` with a row of another group on the other side.
+
+    Two sets often meet in many lists. They count in the first of these only.
+    """
     left, right = sides(rows)
-    size, root = rows["size"].to_numpy(), rows["root"].to_numpy()
+    size, root, bucket = rows["size"].to_numpy(), rows["root"].to_numpy(), rows["bucket"][0].as_py()
     column = rows["lists"].combine_chunks()
     entries, bounds = column.flatten(), np.append(0, np.cumsum(column.value_lengths().to_numpy()))
     lists, weights = ([values[i:j] for i, j in zip(bounds[:-1], bounds[1:])] for field in ("bucket", "weight") for values in [entries.field(field).to_numpy()])
     index, likely = Holders([lists[i] for i in right], [weights[i] for i in right]), np.zeros(len(size), bool)
     for i in left:
         most = most_shared(index.count(lists[i]), size[i], size[right], percent)
-        found = right[alike(most, size[i], size[right], percent) & (root[right] != root[i])]
+        near = alike(most, size[i], size[right], percent) & (root[right] != root[i])
+        found = right[near & (index.count(lists[i][lists[i] < bucket]) == 0)] if near.any() else right[:0]
         likely[found] = True
         likely[i] |= len(found) > 0
     return rows.drop_columns(["size", "lists"]).filter(pa.array(likely))
