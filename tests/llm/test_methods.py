@@ -132,6 +132,18 @@ def test_mix_meets_targets_and_limits(spark):
         spark.createDataFrame(rows[::-1], "doc_id long, text string, source string").repartition(3)).collect()}
 
 
+def test_mix_takes_its_share_of_repeated_rows(spark):
+    rows = [(1, "a b c", "s", str(i % 3)) for i in range(101)] + [(2, "d e", "s", "x"), (None, "f", None, "x"), (None, "f", None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, note string")
+    got = mixing.mix(docs).collect()
+    assert sum(r.rows for r in got) == len(rows) and all(r.copies <= 2 for r in got)
+    own = [r for r in got if r.source == "s"]
+    assert abs(sum(r.copies * r.rows * r["size"] for r in own) - own[0].target) <= 3
+    mixed = [tuple(r) for r in mixing.repeat_rows(docs).collect()]
+    assert len(mixed) == sum(r.copies * r.rows for r in got) and {n for d, _, _, n in mixed if d == 1} == {"0", "1", "2"}
+    assert all(mixed.count(row) <= 2 * rows.count(row) for row in set(mixed))
+
+
 def test_spans_and_linked_parts():
     text = 'user: bob\nPASSWORD = "abcdefgh1"; token=short\n' + "0f" * 16 + " AKIAABCDEFGHIJKL https://a.b/c\n\nuser: eve"
     certain = secrets.certain_spans(text)
@@ -185,6 +197,21 @@ def test_site_tree_removes_what_repeats(spark):
     assert {r.page_id: r.text for r in got} == {i: f"{words[i]}& x\n{words[-i]}" for i in range(1, 12)}
 
 
+def test_site_tree_needs_no_names(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    rows, want = [], {}
+    for i in range(30):
+        title, blocks = words(3), [words(9) for _ in range(rng.randint(1, 5))]
+        menu = "".join(f"<li><a href='/'>{words(1)}</a></li>" for _ in range(rng.randint(2, 6)))
+        rows.append((i, "http://a.example/", f"<nav><ul>{menu}</ul></nav><div>{words(5)}</div><h1>{title}</h1><article>"
+                     + "".join(f"<p>{b}</p>" for b in blocks) + f"<div>{words(4)}</div></article><footer>&copy; {words(2)}</footer>"))
+        want[i] = [title, *blocks]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in sitetree.extract(pages, named=False).collect():
+        assert r.text.split("\n")[:-1] == want[r.page_id]
+
+
 def test_many_captures_of_one_page_are_no_template(spark):
     words = sentences(12, 4)
     page = lambda i: f"<body><article><p>{words[i]}</p><ul><li>{words[i][:20]}</ul></article>"

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import keep
+from tidemark.operators.ordered import running_total
 from tidemark.session import read_table
 
 #: Documents that meet in one group of the tree, on average.
@@ -76,15 +77,14 @@ def settle_group(units: Column) -> Column:
     return F.aggregate(F.slice(units, 2, F.greatest(F.size(units) - 1, F.lit(0))), first, step)
 
 
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = (3, 1, 2),
-        share: float = 1.5, limit: float = 2.0, seed: int = 11) -> DataFrame:
-    """How often to take each document: ``key``, ``mark``, ``source``, ``size``, ``rows``, ``source_size``, ``target``, ``copies``.
+def mix_units(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = (3, 1, 2),
+              share: float = 1.5, limit: float = 2.0, seed: int = 11) -> DataFrame:
+    """Copies to take of all equal rows together; parameters as for :func:`mix`.
 
-    There is one row for each distinct (key, text, source), with the number of
-    ``rows`` that share them, which are taken equally often; ``mark`` is a hash of
-    the text. Size counts words; a null text has none. Random numbers come from
-    hashes of key, text and ``seed``, so a rerun takes the same documents. An
-    empty table gives an empty result. Other columns are not read.
+    There is one row for each distinct (key, text, source): ``key``, ``mark`` (a hash
+    of the text), ``source``, ``size``, ``rows``, ``source_size``, ``target``, ``copies``.
+    Pairing equal rows with each other settles all but one of them, so only that one
+    meets others.
     """
     if not 0 < share <= limit or limit != int(limit) or not weights or min(weights) <= 0:
         raise ValueError("weights must be positive, limit whole, and share between 0 and limit")
@@ -94,12 +94,13 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     sizes = units.groupBy(source).agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units"))
     targets = source_targets(sizes, source, weights, share, limit).withColumnRenamed(source, "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    unit = F.struct((F.col("size") * F.col("rows")).cast("double").alias("words"), F.xxhash64(key, "mark", F.lit(seed)).alias("draw"),
+    share_of_all = rate * F.col("rows")
+    unit = F.struct(F.col("size").cast("double").alias("words"), F.xxhash64(key, "mark", F.lit(seed)).alias("draw"),
                     (F.pmod(F.xxhash64("mark", key, F.lit(seed + 1)), F.lit(1 << 40)) / (1 << 40)).alias("u"),
-                    key, "mark", "size", "rows", (rate - F.floor(rate)).alias("p"))
-    fixed = [source, "source_size", "target", "whole"]
+                    key, "mark", "size", "rows", F.floor(share_of_all).alias("whole"), (share_of_all - F.floor(share_of_all)).alias("p"))
+    fixed = [source, "source_size", "target"]
     open_units = (units.join(targets, F.col(source).eqNullSafe(F.col("_source")))
-                  .select(source, "source_size", "target", F.floor(rate).alias("whole"), unit.alias("unit")))
+                  .select(*fixed, unit.alias("unit")))
     # Documents without words are settled from the start.
     settled = [open_units.where("unit.words = 0 or unit.p = 0").withColumn("unit", F.col("unit").withField("p", F.lit(0.0)))]
     open_units = open_units.where("unit.words > 0 and unit.p > 0")
@@ -118,17 +119,43 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     for part in settled[1:]:
         out = out.unionByName(part)
     return out.select(F.col(f"unit.{key}").alias(key), F.col("unit.mark").alias("mark"), source, "unit.size", "unit.rows", "source_size",
-                      "target", (F.col("whole") + F.col("unit.p")).cast("int").alias("copies"))
+                      "target", (F.col("unit.whole") + F.col("unit.p")).cast("long").alias("copies"))
+
+
+def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = (3, 1, 2),
+        share: float = 1.5, limit: float = 2.0, seed: int = 11) -> DataFrame:
+    """How often to take each document: ``key``, ``mark``, ``source``, ``size``, ``rows``, ``source_size``, ``target``, ``copies``.
+
+    ``rows`` says how many equal rows (in key, text and source) are taken ``copies``
+    times each; where equal rows are not all taken equally often, there are two such
+    entries. ``mark`` is a hash of the text. Size counts words; a null text has none.
+    Random numbers come from hashes of key, text and ``seed``, so a rerun takes the
+    same documents. An empty table gives an empty result. Other columns are not read.
+    """
+    units = mix_units(docs, key, text, source, weights, share, limit, seed)
+    each, once_more = F.floor(F.col("copies") / F.col("rows")), F.col("copies") % F.col("rows")
+    parts = F.array(F.struct((F.col("rows") - once_more).alias("rows"), each.alias("copies")),
+                    F.struct(once_more.alias("rows"), (each + 1).alias("copies")))
+    return (units.withColumn("part", F.explode(F.filter(parts, lambda part: part["rows"] > 0)))
+            .select(key, "mark", source, "size", "part.rows", "source_size", "target", F.col("part.copies").cast("int").alias("copies")))
 
 
 def repeat_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``docs`` with each row as often as the mix takes it, all columns as they were."""
-    copies = keep(mix(docs, key, text, source).where("copies > 0")
-                  .select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col(source).alias("_source"), "copies"), "copies")
+    unit = ["_key", "_mark", "_source"]
+    copies = keep(mix_units(docs, key, text, source).where("copies > 0")
+                  .select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col(source).alias("_source"), "rows", "copies"), "copies")
     same = (docs[key].eqNullSafe(copies["_key"]) & (F.xxhash64(docs[text]) == copies["_mark"])
             & docs[source].eqNullSafe(copies["_source"]))
-    return docs.join(copies, same).select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
-                                          F.explode(F.array_repeat(F.lit(0), copies["copies"]))).select("doc.*")
+    taken = docs.join(copies, same).select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), *(copies[c] for c in copies.columns))
+    if not copies.where("rows > 1").isEmpty():
+        # Rows that are equal in all columns are counted, so that the copies of a unit can be dealt out in order.
+        versions = (taken.groupBy(*unit, "rows", "copies", F.xxhash64(F.to_json("doc")).alias("version"))
+                    .agg(F.first("doc").alias("doc"), F.count("*").alias("n")))
+        versions = running_total(versions, unit, ["version"], "n", F.shiftright("version", 54), "until")
+        once_more = F.greatest(F.lit(0), F.least("n", F.col("copies") % F.col("rows") - (F.col("until") - F.col("n"))))
+        taken = versions.withColumn("copies", F.floor(F.col("copies") / F.col("rows")) * F.col("n") + once_more)
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
