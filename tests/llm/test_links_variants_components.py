@@ -118,6 +118,19 @@ def test_variants_as_in_a_comparison_of_all_words(spark):
     assert spelling.group_variants(spelling.count_words(table.limit(0))).count() == 0
 
 
+def test_tables_of_words_are_not_sent_through_the_driver(spark, monkeypatch):
+    plans, keep = [], spelling.keep
+
+    def plan(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(spelling, "keep", lambda df, label: keep(plan(df), label))
+    words = spark.createDataFrame([("little", 9), ("littl", 3), ("litle", 4), ("other", 5)], "word string, n long")
+    assert plan(spelling.group_variants(words)).count() == 4
+    assert sum("SortMergeJoin" in p for p in plans) >= 4 and not any("Broadcast" in p for p in plans)
+
+
 def test_whitened_vectors_against_the_covariance(spark):
     rng = np.random.default_rng(4)
     vectors = (rng.standard_normal((500, 12)) @ np.diag(np.arange(1, 13)) @ np.linalg.qr(rng.standard_normal((12, 12)))[0]).astype(np.float32)

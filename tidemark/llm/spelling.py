@@ -5,6 +5,9 @@ other. The shorter word is cut into two disjoint chunks. One edit leaves one of
 whole, and the longer word then holds it as a gram, moved by one place at most. So
 chunks are joined with the positional grams within reach of them, and the pairs that
 meet are verified.
+
+Tables of words grow with the corpus, and their compressed files look small enough to
+be sent to every task by way of the driver. All joins of words are therefore merged.
 """
 
 from __future__ import annotations
@@ -64,7 +67,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
 
     other = words.select(F.col("word").alias("b"), F.explode(F.array_distinct(F.concat(grams(size), grams(size - 1)))).alias("gram")).select("b", "gram.*")
     once = (F.length("b") > F.col("size")) | (F.col("a") < F.col("b"))
-    return (chunks.join(other, ["size", "at", "chunk"]).where(once & (F.levenshtein("a", "b", 1) == 1))
+    return (chunks.join(other.hint("merge"), ["size", "at", "chunk"]).where(once & (F.levenshtein("a", "b", 1) == 1))
             .select("a", "b").distinct())
 
 
@@ -76,9 +79,9 @@ def follow(forms: DataFrame) -> DataFrame:
     roots = keep(forms.select("word", F.coalesce("form", "word").alias("root")), "roots")
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        nearer = keep(roots.join(ahead, "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")), "roots")
+        nearer = keep(roots.join(ahead.hint("merge"), "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")), "roots")
         if nearer.where("moved").isEmpty():
-            return forms.join(nearer.drop("moved"), "word")
+            return forms.join(nearer.drop("moved").hint("merge"), "word")
         roots = nearer.drop("moved")
 
 
@@ -93,10 +96,10 @@ def group_variants(words: DataFrame, times: float = 2) -> DataFrame:
     words = keep(words.select("word", "n"), "words")
     pairs = keep(near_pairs(words.select("word")), "near")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    best = (both.join(words.withColumnsRenamed({"word": "b", "n": "near"}), "b").groupBy(F.col("a").alias("word"))
+    best = (both.join(words.withColumnsRenamed({"word": "b", "n": "near"}).hint("merge"), "b").groupBy(F.col("a").alias("word"))
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near")).alias("less"), "b")).alias("top")))
     usual = -F.col("top.less") >= times * F.col("n")
-    forms = words.join(best, "word", "left").select("word", F.when(usual, F.col("top.b")).alias("form"), "n",
+    forms = words.join(best.hint("merge"), "word", "left").select("word", F.when(usual, F.col("top.b")).alias("form"), "n",
                                                     F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(usual, -F.col("top.less")).alias("form_n"))
     return follow(keep(forms, "forms")).select("word", "form", "root", "n", "n_near", "form_n")
 
