@@ -89,10 +89,11 @@ def test_common_shingles_are_counted_in_all_documents(spark):
     texts = [f"{t} one two three four five" if i % 8 == 0 else f"{t} six seven eight nine ten" if i % 40 == 1 else t
              for i, t in enumerate(sentences(9, 400))]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
-    rarity = neardup.count_common(docs, "text", 1 / 30, 1 / 2)
-    _, common, _ = neardup.shingles_of(pa.array(["one two three four five"]))
-    assert rarity.shingles.tolist() == common.tolist()
-    assert abs(rarity.weights[0] - np.log(1 / 8) / np.log(1 / 30)) < 1e-6
+    rarity = neardup.weigh_shingles(docs, "text")
+    for text, n in (("one two three four five", 50), ("six seven eight nine ten", 10), (" ".join(texts[2].split()[:5]), 1)):
+        _, shingle, _ = neardup.shingles_of(pa.array([text]))
+        level = round(8 * np.log2(n)) / 8  # counts are kept to an eighth of a power of two
+        assert abs(rarity.of(shingle)[0] - (1 - level / np.log2(400 ** 3))) < 1e-6
 
 
 def test_draws_agree_as_often_as_bags_are_alike(monkeypatch):

@@ -14,11 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import keep, pieces, ranges, text_bytes
+from tidemark.llm.frequency import PLACE, count_places
 from tidemark.llm.groups import choose_one, drop_others, text_mark
 from tidemark.llm.words import STEP, mix, words_of
 from tidemark.session import read_table
@@ -59,67 +60,25 @@ def shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Rarity(NamedTuple):
-    """Inverse document frequency as a share of the most that it can be. Shingles not listed have 1."""
-    shingles: np.ndarray  # sorted
-    weights: np.ndarray
+    """Inverse document frequency of every shingle, as a share of the most that it can be."""
+    levels: Broadcast  # of the places of shingles
+    weights: np.ndarray  # of the levels
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
-        if not len(self.shingles):
-            return np.ones(len(shingles), np.float32)
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, self.weights[at], np.float32(1))
+        return self.weights[self.levels.value[shingles >> np.uint64(BITS - PLACE)]]
 
 
-def documents_with(docs: DataFrame, text: str, shingles: np.ndarray) -> np.ndarray:
-    """In how many documents each of the sorted ``shingles`` occurs."""
-    prefix = np.uint64(BITS - 20)
-    wanted = np.zeros(1 << 20, bool)
-    wanted[shingles >> prefix] = True
+def weigh_shingles(docs: DataFrame, text: str) -> Rarity:
+    """IDF of all shingles, from the number of documents that each occurs in.
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shingles), np.int64)
-        for batch in pieces(batches, text, 6 * STEP):
-            keys = shingle_keys(batch[0])
-            found = np.unique(keys[wanted[(keys & HASH) >> prefix]]) & HASH
-            at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
-            total += np.bincount(at[shingles[at] == found], minlength=len(shingles))
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["place", "n"])
-
-    counts = np.zeros(len(shingles), np.int64)
-    if len(shingles):
-        rows = docs.select(text).mapInArrow(scan, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-        counts[rows["place"]] = rows["n"]
-    return counts
-
-
-def count_common(docs: DataFrame, text: str, common: float, widespread: float) -> Rarity:
-    """IDF of the shingles that at least a share ``common`` of the documents has.
-
-    Each piece of the input first reports the shingles that half that share of its
-    own documents has. Whatever is common in all documents reaches half the share
-    in the sum of these reports, and what does is then counted in every document.
-    Only texts of over 100 kB on average make pieces so short that one document is
-    more than that share. It is not reported alone, so there the weight may stay 1.
-    However many documents there are, these are no more than 2 / ``common`` times
-    a document's shingles. Above ``widespread`` the IDF falls no further, so large
-    groups of near copies do not lose the weight of what they share.
+    Of n documents, a shingle in d of them has the weight log(n ** 3 / d), divided by
+    log(n ** 3). This smooth form leaves at least two thirds to what all documents
+    have, so large groups of near copies do not lose the weight of what they share.
     """
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text, 6 * STEP):
-            _, shingle, _ = shingles_of(batch[0])
-            found, count = np.unique(shingle, return_counts=True)
-            often = count >= max(2, common / 2 * batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(found[often].astype(np.int64), -1)),
-                                              pa.array(np.append(count[often], batch.num_rows))], ["shingle", "n"])
-
-    reports = keep(docs.select(text).mapInArrow(scan, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "counts")
-    total = reports.where("shingle = -1").agg(F.sum("n")).first()[0] or 0
-    likely = reports.where((F.col("shingle") >= 0) & (F.col("n") >= common / 2 * total)).select("shingle").orderBy("shingle").toPandas()
-    shingles = likely["shingle"].to_numpy().astype(np.uint64)
-    counts = documents_with(docs, text, shingles)
-    often = counts >= max(2, common * total)
-    share = np.clip(counts[often] / max(total, 1), common, widespread)
-    return Rarity(shingles[often], (np.log(share) / np.log(common)).astype(np.float32))
+    levels = count_places(docs, text, lambda texts: shingles_of(texts)[1] >> np.uint64(BITS - PLACE))
+    most = 3 * np.log2(max(docs.count(), 2))
+    weights = np.maximum(1 - np.arange(256) / 8 / most, 2 / 3).astype(np.float32)
+    return Rarity(docs.sparkSession.sparkContext.broadcast(levels), weights)
 
 
 # Random numbers of the sampling, picked by 16 bits of a shingle's hash.
@@ -372,8 +331,7 @@ def link_rest(members: DataFrame, links: DataFrame, profiles: DataFrame, rarity:
         before = apart
 
 
-def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, common: float = 1 / 30,
-                     widespread: float = 1 / 10) -> DataFrame:
+def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """Per row of ``docs``: ``key``, ``mark``, ``keep_id``, ``group_size`` and ``kept``.
 
     Words are compared without case and punctuation. Of each group the row with
@@ -381,7 +339,7 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     one stays. A text without words, such as a null or empty one, is alone. Other
     columns are not read.
     """
-    rarity = count_common(docs, text, common, widespread)
+    rarity = weigh_shingles(docs, text)
     rows = keep(sketch_documents(docs, rarity, key, text), "sketches")
     nodes = keep(rows.where("same is not null").groupBy("same").agg(F.first("bands").alias("bands"), F.min("mark").alias("_mark")), "nodes")
     members = share_buckets(nodes)
