@@ -64,6 +64,15 @@ def test_copies_that_are_mostly_unlike_each_other(spark):
     assert {tuple(r) for r in got} == linked(texts)
 
 
+def test_what_occurs_once_in_each_part_of_a_corpus_is_known_as_common(spark, monkeypatch):
+    members, index_lists = [], setjoin.index_lists
+    monkeypatch.setattr(setjoin, "index_lists", lambda sets: members.append(index_lists(sets)) or members[0])
+    rows = [(i, " ".join([f"w{i}x{k}" for k in range(20)] + [f"shared{k}" for k in range(10)])) for i in range(7)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 7), "doc_id long, text string")
+    assert setjoin.find_links(docs).count() == 7
+    assert members[0].isEmpty()  # rare shingles come first, so no two documents are compared
+
+
 def test_links_of_repeated_rows_and_of_no_rows(spark):
     schema = "doc_id long, text string"
     rows = [(None, "a b c d e"), (None, "a b c d e"), (3, "a b c d e"), (3, "a b c d e"), (None, "x"), (None, None)]

@@ -1,6 +1,6 @@
 """Documents whose sets of word n-grams are alike, by an exact Jaccard join.
 
-Shingles have one order everywhere, common ones last. Two sets that are alike share
+Shingles have one order everywhere, from rare to common. Two sets that are alike share
 one of the first shingles of each, so only those go into the index: a list of sets for
 each shingle. What sets have in common saves most of the work:
 
@@ -16,7 +16,6 @@ each shingle. What sets have in common saves most of the work:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import keep, pieces, ranges, text_bytes
+from tidemark.llm.frequency import PLACE, count_places
 from tidemark.llm.neardup import join_groups, pivot_pairs, roots_of
 from tidemark.llm.words import STEP, mix, words_of
 from tidemark.session import read_table
 
-#: Most shingles that can be known as common, and shingles that are counted together.
-COMMON, COUNTED = 1 << 20, 1 << 22
 #: Sets in a block of a list.
 BLOCK = 512
 
@@ -55,49 +53,8 @@ def sets_of(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return document[new], shingle[new]
 
 
-class Ranks(NamedTuple):
-    """Places of the common shingles among themselves, rare ones first."""
-    shingles: np.ndarray  # sorted
-    places: np.ndarray
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        if not len(self.shingles):
-            return np.zeros(len(shingles), np.int32)
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, self.places[at], np.int32(0))
-
-
-def rank_common(docs: DataFrame, text: str, words: int) -> Ranks:
-    """Ranks of the shingles that make up more than 2 / ``COMMON`` of all, and of some that are nearly as common.
-
-    Each part of the corpus reports its shingles with a share of 1 / ``COMMON``. What is
-    common in the whole corpus keeps at least half of its count that way, and no more
-    than ``COMMON`` shingles can reach that, however large the corpus is.
-    """
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report() -> pa.RecordBatch:
-            found, count = np.unique(np.concatenate(waiting), return_counts=True)
-            often = count > max(1, size / COMMON)
-            return pa.RecordBatch.from_arrays([pa.array(np.append(found[often].view(np.int64), 0)), pa.array(np.append(count[often], size)),
-                                               pa.array(np.append(np.zeros(often.sum(), bool), True))], ["shingle", "n", "all"])
-        waiting, size = [], 0
-        for batch in pieces(batches, text, STEP):
-            waiting.append(sets_of(batch[0], words)[1])
-            size += len(waiting[-1])
-            if size >= COUNTED:
-                yield report()
-                waiting, size = [], 0
-        if size:
-            yield report()
-
-    counts = keep(docs.select(text).mapInArrow(scan, "shingle long, n long, all boolean").groupBy("all", "shingle").agg(F.sum("n").alias("n")), "counts")
-    total = counts.where("all").agg(F.sum("n")).first()[0] or 0
-    common = counts.where(~F.col("all") & (F.col("n") > total / COMMON)).select("shingle", "n").toPandas()
-    shingles = common["shingle"].to_numpy().view(np.uint64)
-    places = np.empty(len(shingles), np.int32)
-    places[np.lexsort((shingles, common["n"]))] = np.arange(1, len(shingles) + 1)
-    order = np.argsort(shingles)
-    return Ranks(shingles[order], places[order])
+def places_of(shingles: np.ndarray) -> np.ndarray:
+    return shingles >> np.uint64(64 - PLACE)
 
 
 def prefix_length(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
@@ -106,9 +63,12 @@ def prefix_length(size: np.ndarray | Column, percent: int) -> np.ndarray | Colum
     return (F.floor(spare) if isinstance(size, Column) else np.floor(spare).astype(np.int64)) + 1
 
 
-def index_sets(docs: DataFrame, ranks: Ranks, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per row: ``key``, two marks of the row, ``size`` of its set, ``print`` (equal for equal sets, null for empty ones), and its first shingles as ``prefix``."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def index_sets(docs: DataFrame, levels: np.ndarray, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Per row: ``key``, two marks of the row, ``size`` of its set, ``print`` (equal for equal sets, null for empty ones), and its first shingles as ``prefix``.
+
+    Shingles are in order of ``levels``, which grow with the number of documents that have them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text, STEP):
@@ -120,7 +80,7 @@ def index_sets(docs: DataFrame, ranks: Ranks, key: str, text: str, words: int, p
                 sums = np.stack([np.add.reduceat(mix(shingle * ODD[i]), first) for i in (-1, -2)], axis=1)
                 prints[document[first]] = [row.tobytes() for row in sums]
             length = np.where(size > 0, prefix_length(size, percent), 0)
-            ordered = shingle[np.lexsort((shingle, shared.value.of(shingle), document))]
+            ordered = shingle[np.lexsort((shingle, shared.value[places_of(shingle)], document))]
             prefix = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ordered[ranges(np.cumsum(size) - size, length)].view(np.int64))
             yield pa.RecordBatch.from_arrays([batch[0], batch[2], batch[3], pa.array(size), pa.array(prints, pa.binary()), prefix], names)
 
@@ -349,7 +309,8 @@ def find_links(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     Repeated rows link with each other. A null key is no component's smallest unless all
     its keys are null. An empty table gives an empty result. Other columns are not read.
     """
-    rows = keep(index_sets(docs, rank_common(docs, text, words), key, text, words, percent), "sets")
+    levels = count_places(docs, text, lambda texts: places_of(sets_of(texts, words)[1]))
+    rows = keep(index_sets(docs, levels, key, text, words, percent), "sets")
     sets = keep(rows.where("print is not null").groupBy("print").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.min(F.struct("_one", "_two")).alias("_row"))
                 .withColumn("same", F.monotonically_increasing_id()), "sets")
     members = index_lists(sets)
