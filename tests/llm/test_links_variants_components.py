@@ -73,6 +73,19 @@ def test_what_occurs_once_in_each_part_of_a_corpus_is_known_as_common(spark, mon
     assert members[0].isEmpty()  # rare shingles come first, so no two documents are compared
 
 
+def test_only_texts_that_may_be_alike_are_fetched(spark, monkeypatch):
+    # Each row of the grid shares one passage with each column, so all are in common lists, but no two are alike.
+    passage = {(r, c): " ".join(f"w{r}x{c}x{k}" for k in range(40)) for r in range(6) for c in range(6)}
+    texts = [" ".join(passage[r, c] for c in range(6)) for r in range(6)] + [" ".join(passage[r, c] for r in range(6)) for c in range(6)]
+    copy = " ".join(f"v{k}" for k in range(100))
+    texts = dict(enumerate([*texts, copy, copy + " end"]))
+    fetched, keep = [], setjoin.keep
+    monkeypatch.setattr(setjoin, "keep", lambda df, label: fetched.append(keep(df, label)) or fetched[-1])
+    got = setjoin.find_links(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == linked(texts)
+    assert {r.text for df in fetched if "text" in df.columns for r in df.collect()} == {copy, copy + " end"}
+
+
 def test_links_of_repeated_rows_and_of_no_rows(spark):
     schema = "doc_id long, text string"
     rows = [(None, "a b c d e"), (None, "a b c d e"), (3, "a b c d e"), (3, "a b c d e"), (None, "x"), (None, None)]

@@ -15,7 +15,7 @@ each shingle. What sets have in common saves most of the work:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from tidemark.session import read_table
 
 #: Sets in a block of a list.
 BLOCK = 512
+#: Bits of a row's place in the table that tells which rows are wanted. A word of the table holds 2 ** 6 places.
+FILTER = 27
 
 # White space separates words; letters A-Z count as a-z. No other byte is 0.
 VALUES = np.array([0 if b in b" \t\n\v\f\r" else b + 1 for b in bytes(range(256)).lower()], np.uint64)
@@ -107,12 +109,33 @@ def index_lists(sets: DataFrame) -> DataFrame:
     return keep(entries.join(single, "bucket"), "members")
 
 
-def member_texts(docs: DataFrame, members: DataFrame, sets: DataFrame, key: str, text: str) -> DataFrame:
-    """``same`` and one ``text`` for each of the ``members``."""
-    wanted = keep(sets.join(members.select("same").distinct(), "same", "left_semi").select("same", "_row.*"), "wanted")
-    # Members are a share of all documents, so the join shuffles at every size.
-    rows = docs.select(F.col(text).alias("text"), *row_marks(key, text)).join(wanted.hint("merge"), ["_one", "_two"])
-    return keep(rows.groupBy("_one", "_two", "same").agg(F.first("text").alias("text")).select("same", "text"), "texts")
+def mark_places(wanted: DataFrame) -> np.ndarray:
+    """A table with one bit for each place of a row, set for the rows of ``wanted``. Its size is the same for every corpus."""
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_one, {64 - FILTER}) & 63 as int))")
+    found = wanted.groupBy(F.shiftrightunsigned("_one", 70 - FILTER).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << FILTER - 6, np.uint64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def texts_of(wanted: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str) -> DataFrame:
+    """``same`` and one ``text`` for each of the sets that ``wanted`` names as ``same``.
+
+    Most other rows of ``docs`` are left out before the join, so it shuffles few texts.
+    """
+    rows = keep(sets.join(wanted.select("same").distinct(), "same", "left_semi").select("same", "_row.*"), "wanted")
+    table = docs.sparkSession.sparkContext.broadcast(mark_places(rows))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["_one"].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER)
+            bits = table.value[place >> np.uint64(6)] >> (place & np.uint64(63))
+            yield batch.filter(pa.array((bits & np.uint64(1)).astype(bool)))
+
+    likely = docs.select(F.col(text).alias("text"), *row_marks(key, text)).mapInArrow(sift, "text string, _one long, _two long")
+    # The rows are a share of all documents, so the join shuffles at every size.
+    found = likely.join(rows.hint("merge"), ["_one", "_two"])
+    return keep(found.groupBy("_one", "_two", "same").agg(F.first("text").alias("text")).select("same", "text"), "texts")
 
 
 def alike(both: np.ndarray | Column, one: np.ndarray | Column, two: np.ndarray | Column, percent: int) -> np.ndarray | Column:
@@ -130,7 +153,7 @@ def most_shared(both: np.ndarray | Column, one: np.ndarray | Column, two: np.nda
     return both + greatest(least(one - prefix_length(one, percent), two - both), least(two - prefix_length(two, percent), one - both))
 
 
-def alike_pairs(pairs: DataFrame, lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def alike_pairs(pairs: DataFrame, lists: DataFrame, find_texts: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose sets are alike. Only pairs that share enough ``lists`` have their texts compared."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "one", STEP):
@@ -146,6 +169,7 @@ def alike_pairs(pairs: DataFrame, lists: DataFrame, texts: DataFrame, words: int
     most = most_shared(F.col("both"), F.col("size_a"), F.col("size_b"), percent)
     likely = keep(pairs.join(ends[0], "a").join(ends[1], "b").withColumn("both", both).where(alike(most, F.col("size_a"), F.col("size_b"), percent))
                   .select("a", "b"), "likely")
+    texts = find_texts(likely.select(F.explode(F.array("a", "b")).alias("same")))
     side = lambda end, name: texts.select(F.col("same").alias(end), F.col("text").alias(name))
     return likely.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two").mapInArrow(check, "a long, b long")
 
@@ -257,7 +281,7 @@ def link_blocks(rows: pa.Table, words: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def compare_lists(rest: DataFrame, lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def compare_lists(rest: DataFrame, lists: DataFrame, find_texts: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
     """Roots (``a``, ``b``) of groups that alike sets join, from all pairs of each list."""
     def sift(rows: pa.Table) -> pa.Table:
         return likely_members(rows, percent)
@@ -267,15 +291,16 @@ def compare_lists(rest: DataFrame, lists: DataFrame, texts: DataFrame, words: in
 
     blocks = block_pairs(rest, percent)
     likely = keep(blocks.join(lists, "same").select(*blocks.columns, "size", "lists").groupBy("bucket", "low", "high").applyInArrow(sift, blocks.schema), "likely")
-    return (likely.join(texts, "same").select("bucket", "low", "high", "root", "text", "left", "right")
+    return (likely.join(find_texts(likely), "same").select("bucket", "low", "high", "root", "text", "left", "right")
             .groupBy("bucket", "low", "high").applyInArrow(link, "a long, b long"))
 
 
-def link_sets(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def link_sets(members: DataFrame, find_texts: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
     """``same`` and ``root`` of every set that is alike to another; groups are connected by links and share a root.
 
     While lists are long and it joins many, each list meets one of its sets at a time:
-    the one that meets most others. The rest is compared block by block.
+    the one that meets most others. The rest is compared block by block. Each time
+    ``find_texts`` gives the texts of those sets only that share enough lists.
     """
     lists = keep(members.groupBy("same").agg(F.first("size").alias("size"), F.collect_list(F.struct("bucket", "weight")).alias("lists")), "lists")
     roots, before = members.sparkSession.createDataFrame([], "same long, root long"), None
@@ -286,10 +311,10 @@ def link_sets(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
             return roots
         last = apart <= rows or (before is not None and apart > before / 2)
         if last:
-            found = compare_lists(rest, lists, texts, words, percent)
+            found = compare_lists(rest, lists, find_texts, words, percent)
         else:
             pairs, pivots = pivot_pairs(rest)
-            found = roots_of(alike_pairs(pairs, lists, texts, words, percent), roots)
+            found = roots_of(alike_pairs(pairs, lists, find_texts, words, percent), roots)
             members = keep(rest.join(pivots, "bucket").where("same != pivot").select("bucket", "same", "size", "place"), "members")
         found = keep(found.distinct(), "links")
         if not found.isEmpty():
@@ -313,8 +338,7 @@ def find_links(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     rows = keep(index_sets(docs, levels, key, text, words, percent), "sets")
     sets = keep(rows.where("print is not null").groupBy("print").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.min(F.struct("_one", "_two")).alias("_row"))
                 .withColumn("same", F.monotonically_increasing_id()), "sets")
-    members = index_lists(sets)
-    roots = link_sets(members, member_texts(docs, members, sets, key, text), words, percent)
+    roots = link_sets(index_lists(sets), lambda wanted: texts_of(wanted, docs, sets, key, text), words, percent)
     groups = sets.select("print", "same").join(roots, "same", "left").select("print", F.coalesce("root", "same").alias("root"))
     grouped = keep(rows.select(key, "size", "print").join(groups, "print", "left").select(key, "size", "root"), "grouped")
     least = grouped.where("root is not null").groupBy("root").agg(F.min(key).alias("_least"), F.count("*").alias("_n")).where("_n > 1")
