@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import bpe, exact, language, mixing, neardup, nearest, quality, secrets, sitetree, warc
 
 
@@ -96,6 +97,14 @@ def test_common_shingles_are_counted_in_all_documents(spark):
         assert abs(rarity.of(shingle)[0] - (1 - level / np.log2(400 ** 3))) < 1e-6
 
 
+def test_corpus_keeps_texts_that_share_only_what_others_have_too(spark):
+    # Ten of 400 texts share 96 shingles and have 11 of their own: 0.81 alike if all weigh the same, 0.79 by their rarity.
+    notice = " ".join(f"notice{k}" for k in range(100))
+    texts = [" ".join([notice, *(f"own{i}x{k}" for k in range(11))]) if i % 40 == 0 else t for i, t in enumerate(sentences(12, 400))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 400
+
+
 def test_draws_agree_as_often_as_bags_are_alike(monkeypatch):
     monkeypatch.setattr(neardup, "DRAWS", 1)
     monkeypatch.setattr(neardup, "BANDS", 60)
