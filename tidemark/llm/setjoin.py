@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from tidemark.session import read_table
 
 #: Sets in a block of a list.
 BLOCK = 512
-#: Bits of a row's place in the table that tells which rows are wanted. A word of the table holds 2 ** 6 places.
+#: Bits of a hash's place in the table that tells which rows are wanted. A word of the table holds 2 ** 6 places.
 FILTER = 27
 
 # White space separates words; letters A-Z count as a-z. No other byte is 0.
@@ -96,6 +97,26 @@ def row_marks(key: str, text: str) -> list[Column]:
     return [F.xxhash64(key, text).alias("_one"), F.xxhash64(text, key, F.lit(1)).alias("_two")]
 
 
+def mark_places(rows: DataFrame, mark: str) -> Broadcast:
+    """A table with one bit for each place of a hash, set for those in the column ``mark``. Its size is the same for every corpus."""
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({mark}, {64 - FILTER}) & 63 as int))")
+    found = rows.groupBy(F.shiftrightunsigned(mark, 70 - FILTER).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << FILTER - 6, np.uint64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return rows.sparkSession.sparkContext.broadcast(table)
+
+
+def keep_marked(rows: DataFrame, mark: str, table: Broadcast) -> DataFrame:
+    """``rows`` without most of those whose ``mark`` is not in the ``table``. A join with them then shuffles little."""
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch[mark].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER)
+            bits = table.value[place >> np.uint64(6)] >> (place & np.uint64(63))
+            yield batch.filter(pa.array((bits & np.uint64(1)).astype(bool)))
+
+    return rows.mapInArrow(sift, rows.schema)
+
+
 def index_lists(sets: DataFrame) -> DataFrame:
     """Members of every list of two or more: ``bucket``, ``same``, ``size`` and the ``place`` of the shingle in the set.
 
@@ -106,16 +127,7 @@ def index_lists(sets: DataFrame) -> DataFrame:
                                                F.bit_xor(F.xxhash64("same", F.lit(1))).alias("_two")).where("n > 1"), "lists")
     single = keep(lists.groupBy("n", "_one", "_two").agg(F.min_by("bucket", F.struct("_places", "bucket")).alias("bucket"), F.count("*").alias("weight"))
                   .select("bucket", "weight"), "lists")
-    return keep(entries.join(single, "bucket"), "members")
-
-
-def mark_places(wanted: DataFrame) -> np.ndarray:
-    """A table with one bit for each place of a row, set for the rows of ``wanted``. Its size is the same for every corpus."""
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_one, {64 - FILTER}) & 63 as int))")
-    found = wanted.groupBy(F.shiftrightunsigned("_one", 70 - FILTER).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(1 << FILTER - 6, np.uint64)
-    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table
+    return keep(keep_marked(entries, "bucket", mark_places(single, "bucket")).join(single, "bucket"), "members")
 
 
 def texts_of(wanted: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str) -> DataFrame:
@@ -124,15 +136,7 @@ def texts_of(wanted: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text
     Most other rows of ``docs`` are left out before the join, so it shuffles few texts.
     """
     rows = keep(sets.join(wanted.select("same").distinct(), "same", "left_semi").select("same", "_row.*"), "wanted")
-    table = docs.sparkSession.sparkContext.broadcast(mark_places(rows))
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch["_one"].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER)
-            bits = table.value[place >> np.uint64(6)] >> (place & np.uint64(63))
-            yield batch.filter(pa.array((bits & np.uint64(1)).astype(bool)))
-
-    likely = docs.select(F.col(text).alias("text"), *row_marks(key, text)).mapInArrow(sift, "text string, _one long, _two long")
+    likely = keep_marked(docs.select(F.col(text).alias("text"), *row_marks(key, text)), "_one", mark_places(rows, "_one"))
     # The rows are a share of all documents, so the join shuffles at every size.
     found = likely.join(rows.hint("merge"), ["_one", "_two"])
     return keep(found.groupBy("_one", "_two", "same").agg(F.first("text").alias("text")).select("same", "text"), "texts")
