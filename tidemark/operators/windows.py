sliding_category_counts: panes are shuffled, not their copies in every window

Symptom: tasks hold every user's row in all five windows that overlap, and spill once the log no longer fits in memory.
Evidence: on 3.1 million rows, 539 MB were shuffled in three steps, the largest task held 369 MB, and 1999 CPU seconds a GB were used; two of the shuffles carried the copied rows.
Fix: panes are dealt out by category, behaviour and block of time, and windows are made where their panes meet. A user counts in the first pane they have in a window, so no table of users per window is needed. The number of tasks follows the number of rows, which costs one read of the row counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 620 s, shuffle 5.84 -> 1.24 GB, spill 1.51 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 1187 -> 604 MB; at 6 GB of input CPU 5227 -> 2074 s, shuffle 35.23 -> 7.47 GB, spill 9.71 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 2207 -> 805 MB; with hot keys, at 1 GB of input CPU 1053 -> 579 s, shuffle 5.68 -> 1.21 GB, spill 1.51 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 1187 -> 604 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,10 @@ _UNITS_MS = {
 
 MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
+# Rows of windows that one task makes, and the length of a block of windows in window sizes: at most
+# one pane in so many lies in two blocks.
+TASK_ROWS, BLOCK_SIZES = 500_000, 16
+
 
 def parse_duration_ms(value: str | int) -> int:
     """'10 seconds', '5 minutes', '1 hour', '2 days', '100 ms' or an int of ms -> ms."""
@@ -61,6 +65,11 @@ def s_to_ts(col: Column) -> Column:
     return F.when(col.between(-(MAX_TIMESTAMP_MS // 1000), MAX_TIMESTAMP_MS // 1000), F.timestamp_seconds(col))
 
 
+def window_tasks(rows: int, size_ms: int, slide_ms: int) -> int:
+    """Tasks for the windows of ``rows`` rows, so that each task makes about ``TASK_ROWS`` rows of windows at most."""
+    return max(1, math.ceil(rows * max(1, size_ms / slide_ms) / TASK_ROWS))
+
+
 def pane_aggregate(
     df: DataFrame,
     ts_ms: str,
@@ -70,30 +79,54 @@ def pane_aggregate(
     partial: dict[str, Column],
     final: dict[str, Column],
     offset_ms: int = 0,
+    each: tuple[str, ...] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sliding-window aggregate through pane pre-aggregation.
 
     ``partial`` are mergeable aggregates computed per (pane, keys); ``final``
     combine them per (window, keys) and may only refer to the partial names.
     Returns ``window_start_ms``, ``window_end_ms``, keys and the final columns.
+
+    With ``each`` (further columns, such as a user), partials are computed per
+    (pane, keys, each), and ``final`` may also refer to ``is_first``: true in the
+    first of the partials that a value of ``each`` has in the window.
+
+    With ``tasks``, panes are dealt to that many tasks by keys and block of time,
+    and each task makes the windows of its blocks: panes are shuffled, not their
+    copies. See :func:`window_tasks`.
     """
     pane = math.gcd(size_ms, slide_ms)
     pane_offset = offset_ms % pane
     panes = (
         df.withColumn("_pane", F.floor((F.col(ts_ms) - F.lit(pane_offset)) / F.lit(pane)).cast("long") * F.lit(pane) + F.lit(pane_offset))
-        .groupBy("_pane", *keys)
+        .groupBy("_pane", *keys, *each)
         .agg(*[c.alias(n) for n, c in partial.items()])
     )
     lo, hi = window_index_range(F.col("_pane"), size_ms, slide_ms, offset_ms)
-    # Explode plain integers and compute starts in a projection: keeps the copy step in generated code.
     if slide_ms > size_ms:  # some panes lie between two windows
         panes = panes.where(lo <= hi)
-    windows = panes.select(F.explode(F.sequence(lo, hi)).alias("_k"), *keys, *partial.keys()).select(
-        (F.col("_k") * F.lit(slide_ms) + F.lit(offset_ms)).alias("window_start_ms"), *keys, *partial.keys()
+    block: list[str] = []
+    if tasks:
+        block = ["_block"]
+        length = F.lit(BLOCK_SIZES * math.ceil(size_ms / slide_ms)).cast("long")
+        panes = panes.withColumn("_block", F.explode(F.sequence(lo - F.pmod(lo, length), hi - F.pmod(hi, length), length)))
+        panes = panes.repartition(tasks, "_block", *keys)
+        lo, hi = F.greatest(lo, F.col("_block")), F.least(hi, F.col("_block") + length - 1)
+    values = list(partial)
+    if each:
+        before = F.lag(hi).over(Window.partitionBy(*block, *keys, *each).orderBy("_pane"))
+        panes = panes.withColumn("_before", before)
+        values.append("_before")
+    # Explode plain integers and compute starts in a projection: keeps the copy step in generated code.
+    windows = panes.select(F.explode(F.sequence(lo, hi)).alias("_k"), *block, *keys, *values).select(
+        (F.col("_k") * F.lit(slide_ms) + F.lit(offset_ms)).alias("window_start_ms"), *block, *keys, *partial.keys(),
+        *([F.coalesce(F.col("_before") < F.col("_k"), F.lit(True)).alias("is_first")] if each else []),
     )
     return (
-        windows.groupBy("window_start_ms", *keys)
+        windows.groupBy(*block, "window_start_ms", *keys)
         .agg(*[c.alias(n) for n, c in final.items()])
+        .drop(*block)
         .withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))
     )
 
