@@ -269,6 +269,26 @@ def test_nearest_against_brute_force(spark, monkeypatch):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == want
 
 
+def test_a_page_is_compared_with_all_its_visitors_at_once():
+    class Counted(np.ndarray):
+        products = 0
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            Counted.products += ufunc is np.matmul
+            return getattr(ufunc, method)(*map(np.asarray, inputs), **options)
+
+    rng = np.random.default_rng(11)
+    vectors, ids = rng.integers(-9, 10, (700, 5)).astype(float), rng.integers(0, 600, 700)  # some ids come repeatedly
+    queries, query_ids = np.concatenate([vectors[:200], np.zeros((2, 5))]), np.concatenate([ids[:200], [1, 2]])
+    tree = nearest.build_tree(ids, vectors, page=32)
+    got = nearest.search(tree._replace(vectors=tree.vectors.view(Counted)), query_ids, queries, 6)
+    want = []
+    for place, (query_id, query) in enumerate(zip(query_ids, queries)):
+        want += [(place, i, -score) for score, i in sorted((-(v @ query), i) for i, v in zip(ids, vectors) if i != query_id)[:6]]
+    assert list(zip(*got)) == want
+    assert 0 < Counted.products <= 2 * len(tree.routes)
+
+
 def test_products_of_large_numbers_and_repeated_queries(spark):
     rng = random.Random(12)
     vectors = [[float(rng.randrange(-1 << 30, 1 << 30)) for _ in range(3)] for _ in range(60)]

op10_nearest_vectors: each page of vectors is compared with many queries at once

Symptom: the search for the largest inner products spends nearly all its time in Python, in many small steps.
Evidence: over 51,282 vectors, two runs used 2097 and 2127 CPU seconds a GB, of them 1932 and 1887 in Python; every query visited the pages of a tree by itself, with a product, a sort and a table of its own.
Fix: queries visit the trees in groups of up to 1024. Each first meets the page that promises most; after that a page is compared in one matrix product with all queries that it can still improve. Trees, radii, stored distances and exact whole numbers are used as before.
Effect: at 0.6 GB of input CPU 199 -> 161 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7846 -> 988 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 425 -> 46 s, peak JVM execution memory of a task 516 -> 516 MB; with hot keys, at 0.6 GB of input CPU 190 -> 128 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -2,10 +2,10 @@
 
 The vectors of a partition form an M-tree of two levels: pages of vectors around
 routing vectors, each page with its covering radius, each vector with its distance
-to the routing vector. A query visits pages in the order of the best score they
-can hold and stops when no page can improve its results; within a page, stored
-distances rule out vectors before their product is computed. Partial results of
-the trees are merged per query.
+to the routing vector. A query first visits the page that can hold the best score,
+then those that can still improve its results; a page is compared with all its
+visitors in one matrix product, without the vectors that stored distances rule out.
+Partial results of the trees are merged per query.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tidemark.session import read_table
 #: Vectors of a tree and of a page, and queries that travel together. Vectors are sent once per block of
 #: queries and queries once per tree, so trees and blocks of about the same size send the least.
 TREE, PAGE, QUERIES = 10_000, 128, 8192
+#: Queries that visit the pages of a tree together.
+TOGETHER = 1024
 
 
 class Tree(NamedTuple):
@@ -59,30 +61,43 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, page: int = PAGE, whole: bo
                 np.stack([p[1] for p in pages]), np.array([p[2][-1] for p in pages]))
 
 
-def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best vectors other than the query's own, best first, ties to smaller ids."""
-    length = np.sqrt(query @ query)
-    slack = 1e-9 * (1 + length * (np.abs(tree.routes).max() + tree.radii.max()) * tree.routes.shape[1])
-    at_route = tree.routes @ query
+def search(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of the query, id and score of the ``k`` best vectors for each query other than its own, best first, ties to smaller ids."""
+    lengths = np.sqrt((queries ** 2).sum(axis=1))
+    slack = 1e-9 * (1 + lengths * (np.abs(tree.routes).max() + tree.radii.max()) * tree.routes.shape[1])
+    at_route = queries @ tree.routes.T
     # A vector at distance d from its routing vector differs from it by |query| * d at most.
-    reach = at_route + length * tree.radii + slack
-    own = query.astype(tree.vectors.dtype)
-    ids, scores, worst = np.zeros(0, np.int64), np.zeros(0, tree.vectors.dtype), -np.inf
-    for page in np.argsort(-reach, kind="stable"):
-        if reach[page] < worst:
-            break
-        low, high = tree.bounds[page], tree.bounds[page + 1]
-        # Vectors lie in order of distance: those too near the routing vector to reach the worst result come first.
-        if worst > -np.inf and length > 0:
-            low += np.searchsorted(tree.distances[low:high], (worst - at_route[page] - slack) / length)
-        found = tree.vectors[low:high] @ own
-        good = (found >= worst) & (tree.ids[low:high] != query_id)
-        if good.any():
-            ids, scores = np.concatenate([ids, tree.ids[low:high][good]]), np.concatenate([scores, found[good]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            worst = scores[-1] if len(scores) == k else -np.inf
-    return ids, scores
+    reach = at_route + np.outer(lengths, tree.radii) + slack[:, None]
+    favourite = reach.argmax(axis=1)
+    own = queries.astype(tree.vectors.dtype)
+    best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, own.dtype)
+    worst, full = np.zeros(len(queries), own.dtype), np.zeros(len(queries), bool)
+    found, waiting = [best], 0
+    # Each query first meets the page that promises most, so that most pages can be ruled out for it later.
+    for first in (True, False):
+        for page in range(len(tree.routes)):
+            asked = np.flatnonzero((favourite == page) == first)
+            asked = asked[~full[asked] | (reach[asked, page] >= worst[asked])]
+            if len(asked):
+                low, high = tree.bounds[page], tree.bounds[page + 1]
+                # Vectors lie in order of distance: those too near the routing vector to reach any worst result come first.
+                if full[asked].all() and lengths[asked].all():
+                    low += np.searchsorted(tree.distances[low:high], ((worst - at_route[:, page] - slack)[asked] / lengths[asked]).min())
+                scores = own[asked] @ tree.vectors[low:high].T
+                at, vector = np.nonzero((scores >= worst[asked, None]) | ~full[asked, None])
+                other = tree.ids[low + vector] != query_ids[asked[at]]
+                at, vector = at[other], vector[other]
+                found.append((asked[at], tree.ids[low + vector], scores[at, vector]))
+                waiting += len(at)
+            if waiting > 4 * k * len(queries) or page == len(tree.routes) - 1:
+                places, ids, scores = map(np.concatenate, zip(*found))
+                order = np.lexsort((ids, -scores, places))
+                rank = np.arange(len(order)) - np.searchsorted(places[order], places[order])
+                order, last = order[rank < k], order[rank == k - 1]
+                worst[places[last]], full[places[last]] = scores[last], True
+                best = places[order], ids[order], scores[order]
+                found, waiting = [best], 0
+    return best
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "vector") -> DataFrame:
@@ -115,9 +130,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str =
             width = max(candidates[vector].map(len).max(), asked[vector].map(len).max(), 1)
             vectors, queries = rows(candidates[vector], width), rows(asked[vector], width)
             tree = build_tree(candidates[key].to_numpy(), vectors, whole=width * np.abs(vectors).max() * np.abs(queries).max() >= 1 << 53)
-            for query_id, query in zip(asked[key], queries):
-                ids, scores = search(tree, query_id, query, k)
-                found.append(pd.DataFrame({"query_id": query_id, key: ids, "score": scores.astype(np.int64)}))
+            query_ids = asked[key].to_numpy()
+            for start in range(0, len(queries), TOGETHER):
+                places, ids, scores = search(tree, query_ids[start:start + TOGETHER], queries[start:start + TOGETHER], k)
+                found.append(pd.DataFrame({"query_id": query_ids[start + places], key: ids, "score": scores.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], key: [], "score": []}).astype("int64")
 
     partial = (sides[0].groupBy("tree", "block").cogroup(sides[1].groupBy("tree", "block"))
